@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import reports, staging
+from marketlens.plans import audits, reports, sales, staging
+from marketlens.sources import schemas
 from marketlens.sources.tables import read_table
 
 
@@ -100,3 +101,135 @@ def review_score_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def satisfaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of review satisfaction."""
     return reports.satisfaction_summary(_clean_reviews(spark, data_dir))
+
+
+def _raw_tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
+    names = names or [spec.name for spec in schemas.ALL_RAW]
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
+# Data checks
+
+def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every raw table and of the cleaned and staged tables."""
+    tables = _raw_tables(spark, data_dir)
+    tables["reviews"] = _clean_reviews(spark, data_dir)
+    tables["orders_enriched"] = _staged_orders(spark, data_dir)
+    tables["products_categorized"] = _staged_products(spark, data_dir)
+    return audits.row_counts(tables)
+
+
+def audit_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows read, kept and dropped by reason."""
+    return staging.cleaning_counts(read_table(spark, data_dir, "reviews_raw"))
+
+
+def audit_order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether orders and customer records pair one to one."""
+    return audits.order_customer_match(read_table(spark, data_dir, "shop_orders"),
+                                       read_table(spark, data_dir, "customers"))
+
+
+def audit_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of shares of each share report taken with all its groups."""
+    staged = _staged_orders(spark, data_dir)
+    return audits.share_totals({
+        "payment_mix": reports.payment_mix(read_table(spark, data_dir, "payments")),
+        "active_customers_by_state": reports.active_customers_by_state(staged, n=None),
+        "top_categories": reports.top_categories(read_table(spark, data_dir, "order_items"),
+                                                 _staged_products(spark, data_dir), staged, n=None),
+        "order_status_mix": reports.order_status_mix(staged),
+        "review_score_mix": reports.review_score_mix(_clean_reviews(spark, data_dir)),
+    })
+
+
+def audit_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders by delivery-day class."""
+    return audits.delivery_day_classes(_staged_orders(spark, data_dir))
+
+
+def audit_incomplete_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months far below the median month, flagged as truncated."""
+    return audits.incomplete_months(_staged_orders(spark, data_dir))
+
+
+def audit_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose key finds no parent, per reference."""
+    return audits.orphan_keys(_raw_tables(spark, data_dir))
+
+
+def audit_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows and repeated first-column values per raw table."""
+    return audits.duplicate_rows(_raw_tables(spark, data_dir))
+
+
+def audit_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, empty strings and distinct values of every raw column."""
+    return audits.null_profile(spark, _raw_tables(spark, data_dir))
+
+
+def audit_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments differ from their lines' price plus freight."""
+    return audits.payment_reconciliation(read_table(spark, data_dir, "order_items"),
+                                         read_table(spark, data_dir, "payments"))
+
+
+# Sales
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines, revenue and freight of delivered orders per month."""
+    return sales.monthly_revenue(read_table(spark, data_dir, "order_items"),
+                                 _staged_orders(spark, data_dir))
+
+
+def revenue_by_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and mean order value per customer state."""
+    return sales.revenue_by_customer_state(read_table(spark, data_dir, "order_items"),
+                                           _staged_orders(spark, data_dir))
+
+
+def payment_type_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows, value and share per type within each month."""
+    return sales.payment_type_by_month(read_table(spark, data_dir, "payments"),
+                                       _staged_orders(spark, data_dir))
+
+
+def basket_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by number of distinct lines."""
+    return sales.basket_size_mix(read_table(spark, data_dir, "order_items"))
+
+
+def installments_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per type and number of installments."""
+    return sales.installments_by_payment_type(read_table(spark, data_dir, "payments"))
+
+
+def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per category and month, delivered orders."""
+    return sales.category_monthly_trend(read_table(spark, data_dir, "order_items"),
+                                        _staged_products(spark, data_dir),
+                                        _staged_orders(spark, data_dir))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three best-selling products of each category."""
+    return sales.top_products_per_category(read_table(spark, data_dir, "order_items"),
+                                           _staged_products(spark, data_dir),
+                                           _staged_orders(spark, data_dir))
+
+
+def seller_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share of the top 1%, 10% and 50% of sellers."""
+    return sales.seller_revenue_concentration(read_table(spark, data_dir, "order_items"))
+
+
+def freight_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight as a share of price plus freight per category."""
+    return sales.freight_share_by_category(read_table(spark, data_dir, "order_items"),
+                                           _staged_products(spark, data_dir),
+                                           _staged_orders(spark, data_dir))
+
+
+def purchases_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders by weekday and hour of purchase."""
+    return sales.purchases_by_weekday_hour(_staged_orders(spark, data_dir))
