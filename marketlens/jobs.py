@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import audits, reports, sales, staging
+from marketlens.plans import audits, customers, delivery, geo, reports, reviews, sales, staging
 from marketlens.sources import schemas
 from marketlens.sources.tables import read_table
 
@@ -233,3 +233,150 @@ def freight_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders by weekday and hour of purchase."""
     return sales.purchases_by_weekday_hour(_staged_orders(spark, data_dir))
+
+
+# Delivery
+
+def late_delivery_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of delivered orders arriving after the estimated day, per state."""
+    return delivery.late_delivery_rate_by_state(_staged_orders(spark, data_dir))
+
+
+def delivery_vs_estimate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days delivered before (or after) the estimate, per purchase month."""
+    return delivery.delivery_vs_estimate_by_month(_staged_orders(spark, data_dir))
+
+
+def seller_dispatch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines handed to the carrier after their shipping limit, per seller."""
+    return delivery.seller_dispatch_delay(read_table(spark, data_dir, "order_items"),
+                                          read_table(spark, data_dir, "shop_orders"))
+
+
+def approval_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from purchase to approval, per purchase month."""
+    return delivery.approval_lag_by_month(read_table(spark, data_dir, "shop_orders"))
+
+
+def cross_state_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines per seller state and customer state."""
+    return delivery.cross_state_shipments(read_table(spark, data_dir, "order_items"),
+                                          read_table(spark, data_dir, "sellers"),
+                                          _staged_orders(spark, data_dir))
+
+
+def delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile of delivery days per state."""
+    return delivery.delivery_days_quantiles(_staged_orders(spark, data_dir))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based median and 90th percentile of delivery days per state."""
+    return delivery.approx_delivery_days_quantiles(_staged_orders(spark, data_dir))
+
+
+# Customers
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per person."""
+    return customers.customer_rfm(_staged_orders(spark, data_dir),
+                                  read_table(spark, data_dir, "order_items"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts."""
+    return customers.cohort_retention(_staged_orders(spark, data_dir))
+
+
+def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten people who paid most over active orders."""
+    return customers.top_customers_by_spend(read_table(spark, data_dir, "payments"),
+                                            _staged_orders(spark, data_dir))
+
+
+def repeat_interval_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days between orders of repeat buyers."""
+    return customers.repeat_interval_days(_staged_orders(spark, data_dir))
+
+
+def customers_in_many_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People ordering from more than one state."""
+    return customers.customers_in_many_states(_staged_orders(spark, data_dir))
+
+
+# Reviews
+
+def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review scores by delivery delay bucket."""
+    return reviews.review_score_by_delay(_clean_reviews(spark, data_dir),
+                                         _staged_orders(spark, data_dir))
+
+
+def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review score per product category."""
+    return reviews.review_score_by_category(_clean_reviews(spark, data_dir),
+                                            read_table(spark, data_dir, "order_items"),
+                                            _staged_products(spark, data_dir))
+
+
+def seller_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review score per seller."""
+    return reviews.seller_rating(_clean_reviews(spark, data_dir),
+                                 read_table(spark, data_dir, "order_items"))
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from review creation to answer, per score."""
+    return reviews.review_response_time(_clean_reviews(spark, data_dir))
+
+
+def review_comment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of valid reviews with a comment, per score."""
+    return reviews.review_comment_rate(read_table(spark, data_dir, "reviews_raw"))
+
+
+def reused_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids used for more than one order."""
+    return reviews.reused_review_ids(read_table(spark, data_dir, "reviews_raw"))
+
+
+def comment_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty most frequent words in low-score review messages."""
+    return reviews.comment_word_counts(read_table(spark, data_dir, "reviews_raw"))
+
+
+# Geography
+
+def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One coordinate and main city per zip prefix."""
+    return geo.zip_centroids(read_table(spark, data_dir, "geolocation"))
+
+
+def _line_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.line_distances(read_table(spark, data_dir, "order_items"),
+                              read_table(spark, data_dir, "shop_orders"),
+                              read_table(spark, data_dir, "customers"),
+                              read_table(spark, data_dir, "sellers"),
+                              read_table(spark, data_dir, "geolocation"))
+
+
+def customer_seller_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer-seller distance per order line."""
+    return _line_distances(spark, data_dir).drop("freight_value")
+
+
+def freight_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean freight and delivery days per distance band."""
+    return geo.freight_by_distance_band(_line_distances(spark, data_dir),
+                                        _staged_orders(spark, data_dir))
+
+
+def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geolocation rows outside the country's bounding box."""
+    return geo.geolocation_outliers(read_table(spark, data_dir, "geolocation"))
+
+
+def normalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer and seller places with normalised city and state text."""
+    return geo.normalize_locations(read_table(spark, data_dir, "customers"),
+                                   read_table(spark, data_dir, "sellers"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from marketlens import jobs
-from marketlens.plans import audits, reports, sales, staging
+from marketlens.plans import audits, customers, delivery, geo, reports, reviews, sales, staging
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -65,3 +65,34 @@ MORE_CASES = [
 def test_more_matches_sql(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+THIRD_CASES = [
+    ("late_delivery_rate_by_state", jobs.late_delivery_rate_by_state,
+     delivery.LATE_DELIVERY_RATE_BY_STATE_SQL),
+    ("delivery_vs_estimate_by_month", jobs.delivery_vs_estimate_by_month,
+     delivery.DELIVERY_VS_ESTIMATE_BY_MONTH_SQL),
+    ("seller_dispatch_delay", jobs.seller_dispatch_delay, delivery.SELLER_DISPATCH_DELAY_SQL),
+    ("approval_lag_by_month", jobs.approval_lag_by_month, delivery.APPROVAL_LAG_BY_MONTH_SQL),
+    ("cross_state_shipments", jobs.cross_state_shipments, delivery.CROSS_STATE_SHIPMENTS_SQL),
+    ("delivery_days_quantiles", jobs.delivery_days_quantiles, delivery.DELIVERY_DAYS_QUANTILES_SQL),
+    ("customer_rfm", jobs.customer_rfm, customers.CUSTOMER_RFM_SQL),
+    ("cohort_retention", jobs.cohort_retention, customers.COHORT_RETENTION_SQL),
+    ("top_customers_by_spend", jobs.top_customers_by_spend, customers.TOP_CUSTOMERS_BY_SPEND_SQL),
+    ("repeat_interval_days", jobs.repeat_interval_days, customers.REPEAT_INTERVAL_DAYS_SQL),
+    ("customers_in_many_states", jobs.customers_in_many_states, customers.CUSTOMERS_IN_MANY_STATES_SQL),
+    ("review_score_by_delay", jobs.review_score_by_delay, reviews.REVIEW_SCORE_BY_DELAY_SQL),
+    ("review_score_by_category", jobs.review_score_by_category, reviews.REVIEW_SCORE_BY_CATEGORY_SQL),
+    ("seller_rating", jobs.seller_rating, reviews.SELLER_RATING_SQL),
+    ("review_response_time", jobs.review_response_time, reviews.REVIEW_RESPONSE_TIME_SQL),
+    ("review_comment_rate", jobs.review_comment_rate, reviews.REVIEW_COMMENT_RATE_SQL),
+    ("reused_review_ids", jobs.reused_review_ids, reviews.REUSED_REVIEW_IDS_SQL),
+    ("zip_centroids", jobs.zip_centroids, geo.ZIP_CENTROIDS_SQL),
+    ("geolocation_outliers", jobs.geolocation_outliers, geo.GEOLOCATION_OUTLIERS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", THIRD_CASES, ids=[c[0] for c in THIRD_CASES])
+def test_third_matches_sql(spark, data_root, folder, name, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
