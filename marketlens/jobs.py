@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import audits, customers, delivery, geo, reports, reviews, sales, staging
+from marketlens.plans import (audits, basket, customers, delivery, geo, reports, reviews, sales,
+                              sampling, staging)
 from marketlens.sources import schemas
 from marketlens.sources.tables import read_table
 
@@ -380,3 +381,33 @@ def normalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and seller places with normalised city and state text."""
     return geo.normalize_locations(read_table(spark, data_dir, "customers"),
                                    read_table(spark, data_dir, "sellers"))
+
+
+# Baskets
+
+def product_copurchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought together in at least two orders."""
+    return basket.product_copurchase_pairs(read_table(spark, data_dir, "order_items"))
+
+
+def category_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category rules with support, confidence and lift."""
+    return basket.category_association_rules(read_table(spark, data_dir, "order_items"),
+                                             _staged_products(spark, data_dir))
+
+
+# Approximate and sampled answers
+
+def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct people per state among active orders."""
+    return sampling.approx_customers_by_state(_staged_orders(spark, data_dir))
+
+
+def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers holding at least one percent of all lines."""
+    return sampling.approx_top_sellers(read_table(spark, data_dir, "order_items"))
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable one-percent sample of staged orders within each state."""
+    return sampling.stratified_sample(_staged_orders(spark, data_dir), "state", 0.01)
