@@ -294,3 +294,42 @@ m AS (SELECT strftime(purchased_at, '%Y-%m') AS year_month, count(DISTINCT order
       FROM stage_orders GROUP BY 1),
 med AS (SELECT CAST(median(orders) AS DOUBLE) AS median_orders FROM m)
 SELECT year_month, orders, median_orders, orders < 0.1 * median_orders AS incomplete FROM m, med"""
+
+_PCT_ROWS = sqltext.pct('count(*)', 'sum(count(*)) OVER ()')
+
+SHARE_TOTALS_SQL = f"""
+WITH {sqltext.STAGING_CTES}, {sqltext.CLEAN_REVIEWS_CTE.strip()},
+pm AS (SELECT {_PCT_ROWS} AS pct FROM payments GROUP BY payment_type),
+ac AS (SELECT {sqltext.pct('count(DISTINCT customer_key)', 'sum(count(DISTINCT customer_key)) OVER ()')} AS pct
+       FROM stage_orders WHERE status IS NOT NULL AND status NOT IN ('canceled', 'unavailable') GROUP BY state),
+tc AS (SELECT {_PCT_ROWS} AS pct
+       FROM order_items i JOIN stage_products p ON i.product_id = p.product_id
+       JOIN stage_orders o ON i.order_id = o.order_id WHERE o.status = 'delivered' GROUP BY p.category),
+os AS (SELECT {_PCT_ROWS} AS pct FROM stage_orders GROUP BY status),
+rs AS (SELECT {_PCT_ROWS} AS pct FROM clean_reviews GROUP BY review_score),
+u AS (SELECT 'payment_mix' AS report_name, pct FROM pm
+      UNION ALL SELECT 'active_customers_by_state', pct FROM ac
+      UNION ALL SELECT 'top_categories', pct FROM tc
+      UNION ALL SELECT 'order_status_mix', pct FROM os
+      UNION ALL SELECT 'review_score_mix', pct FROM rs),
+names AS (SELECT * FROM (VALUES ('payment_mix'), ('active_customers_by_state'), ('top_categories'),
+                               ('order_status_mix'), ('review_score_mix')) t(report_name))
+SELECT n.report_name, count(u.pct) AS groups, CAST(sum(u.pct) AS DECIMAL(12,2)) AS pct_total,
+       abs(sum(u.pct) - 100) <= 0.005 * count(u.pct) AS within_tolerance
+FROM names n LEFT JOIN u ON n.report_name = u.report_name GROUP BY n.report_name"""
+
+
+def _profile_sql() -> str:
+    from marketlens.sources.schemas import ALL_RAW, TEXT
+    parts = []
+    for spec in ALL_RAW:
+        for col in spec.columns:
+            empty = (f"count(*) FILTER (WHERE {col.name} = '')" if col.dtype == TEXT else "0")
+            parts.append(
+                f"SELECT '{spec.name}' AS table_name, '{col.name}' AS column_name, count(*) AS row_count, "
+                f"count(*) - count({col.name}) AS null_count, {empty} AS empty_count, "
+                f"count(DISTINCT {col.name}) AS distinct_count FROM {spec.name}")
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = _profile_sql()

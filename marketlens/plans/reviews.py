@@ -181,3 +181,10 @@ FROM s WHERE score_value BETWEEN 1 AND 5 GROUP BY 1"""
 REUSED_REVIEW_IDS_SQL = """
 SELECT review_id, count(DISTINCT order_id) AS orders, count(*) AS rows
 FROM reviews_raw GROUP BY review_id HAVING count(DISTINCT order_id) >= 2"""
+
+COMMENT_WORD_COUNTS_SQL = f"""
+WITH s AS (SELECT {sqltext.SCORE_VALUE} AS score_value, review_comment_message AS msg FROM reviews_raw),
+r AS (SELECT row_number() OVER () AS rid, msg FROM s WHERE score_value BETWEEN 1 AND 2),
+w AS (SELECT rid, unnest(regexp_extract_all(lower(msg), '\\p{{L}}+')) AS word FROM r)
+SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS reviews
+FROM w GROUP BY word ORDER BY occurrences DESC, word LIMIT 50"""

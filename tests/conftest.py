@@ -67,21 +67,24 @@ def duck_rows(data_dir: str, sql: str):
 
 
 def _norm_value(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, Decimal):
-        return v
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     return v
 
 
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
 def norm_rows(rows):
     return [tuple(_norm_value(v) for v in row) for row in rows]
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), (round(v, 6) if isinstance(v, float) else v) if v is not None else 0)
+                 for v in row)
 
 
 def assert_same_rows(actual, expected, ordered: bool = False):
@@ -92,7 +95,8 @@ def assert_same_rows(actual, expected, ordered: bool = False):
         e = sorted(e, key=_sort_key)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
-        assert x == y, f"row {i} differs: {x} != {y}"
+        assert len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y)), \
+            f"row {i} differs: {x} != {y}"
 
 
 def assert_matches_sql(df, data_dir: str, sql: str, ordered: bool = False):

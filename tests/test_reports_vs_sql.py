@@ -88,6 +88,11 @@ THIRD_CASES = [
     ("reused_review_ids", jobs.reused_review_ids, reviews.REUSED_REVIEW_IDS_SQL),
     ("zip_centroids", jobs.zip_centroids, geo.ZIP_CENTROIDS_SQL),
     ("geolocation_outliers", jobs.geolocation_outliers, geo.GEOLOCATION_OUTLIERS_SQL),
+    ("customer_seller_distance", jobs.customer_seller_distance, geo.CUSTOMER_SELLER_DISTANCE_SQL),
+    ("freight_by_distance_band", jobs.freight_by_distance_band, geo.FREIGHT_BY_DISTANCE_BAND_SQL),
+    ("audit_share_totals", jobs.audit_share_totals, audits.SHARE_TOTALS_SQL),
+    ("audit_null_profile", jobs.audit_null_profile, audits.NULL_PROFILE_SQL),
+    ("comment_word_counts", jobs.comment_word_counts, reviews.COMMENT_WORD_COUNTS_SQL),
 ]
 
 
