@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import (audits, basket, customers, delivery, geo, reports, reviews, sales,
-                              sampling, staging)
-from marketlens.sources import schemas
+from marketlens.plans import (audits, basket, customers, delivery, geo, pipeline, reports, reviews,
+                              sales, sampling, staging)
+from marketlens.session import work_folder
+from marketlens.sources import review_csv, schemas
+from marketlens.sources.layers import Layers
 from marketlens.sources.tables import read_table
 
 
@@ -411,3 +413,36 @@ def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable one-percent sample of staged orders within each state."""
     return sampling.stratified_sample(_staged_orders(spark, data_dir), "state", 0.01)
+
+
+# Publishing and files
+
+def _layers(spark: SparkSession, purpose: str) -> Layers:
+    root = work_folder(spark, purpose)
+    return Layers(spark, root, prefix=f"marketlens_{root.rsplit('-', 1)[-1]}")
+
+
+def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged orders and products to a fresh staging layer (twice,
+    showing that a rerun replaces them) and read their row counts back by name."""
+    layers = _layers(spark, "publish")
+    staged, products = _staged_orders(spark, data_dir), _staged_products(spark, data_dir)
+    pipeline.publish_staging(layers, staged, products)
+    return pipeline.publish_staging(layers, staged, products)
+
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned reviews as a CSV folder with a header and read it
+    back with the reviews schema."""
+    path = work_folder(spark, "reviews-csv")
+    review_csv.write_csv(_clean_reviews(spark, data_dir), path)
+    return review_csv.read_typed_csv(spark, path, schemas.REVIEWS)
+
+
+def dedupe_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish order lines, payments and review rows without exact repeats;
+    return the deduplicated order lines."""
+    layers = _layers(spark, "dedupe")
+    out = pipeline.dedupe_tables({name: read_table(spark, data_dir, name)
+                                  for name in ("order_items", "payments", "reviews_raw")}, layers)
+    return out["order_items"]
