@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import (audits, basket, customers, delivery, geo, pipeline, reports, reviews,
-                              sales, sampling, staging)
+from marketlens.plans import (audits, basket, customers, delivery, geo, models, pipeline, reports,
+                              reviews, sales, sampling, staging)
 from marketlens.session import work_folder
 from marketlens.sources import review_csv, schemas
 from marketlens.sources.layers import Layers
@@ -446,3 +446,32 @@ def dedupe_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     out = pipeline.dedupe_tables({name: read_table(spark, data_dir, name)
                                   for name in ("order_items", "payments", "reviews_raw")}, layers)
     return out["order_items"]
+
+
+# Models and forecasts
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five k-means segments of people by standardised recency, frequency and value."""
+    return models.customer_rfm_segments(_staged_orders(spark, data_dir),
+                                        read_table(spark, data_dir, "order_items"))
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out delivered orders scored for arriving after the estimate."""
+    return models.late_delivery_model(_staged_orders(spark, data_dir),
+                                      read_table(spark, data_dir, "order_items"),
+                                      read_table(spark, data_dir, "products"),
+                                      read_table(spark, data_dir, "sellers"))
+
+
+def low_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out reviews scored for a low score."""
+    return models.low_score_model(_clean_reviews(spark, data_dir), _staged_orders(spark, data_dir),
+                                  read_table(spark, data_dir, "order_items"),
+                                  read_table(spark, data_dir, "products"),
+                                  read_table(spark, data_dir, "sellers"))
+
+
+def monthly_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend forecast of distinct orders for the next three months."""
+    return models.monthly_order_forecast(_staged_orders(spark, data_dir))
