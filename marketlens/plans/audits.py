@@ -13,11 +13,12 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions import sqltext
+from marketlens.operators.literal import literal_frame
 from marketlens.plans import reports
 
 
@@ -27,12 +28,19 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for each named table, repeated rows
-    included; an empty table gives 0."""
-    return _union_all([
-        df.agg(F.count(F.lit(1)).alias("row_count"))
-          .select(F.lit(name).alias("table_name"), "row_count")
-        for name, df in tables.items()
-    ])
+    included; an empty table gives 0.
+
+    All tables feed one aggregation: each contributes a label per row (no
+    columns are read), counted per table after partial aggregation; a
+    zero-count seed row per table keeps empty tables in the result.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    labels = _union_all([df.select(F.lit(name).alias("table_name"), F.lit(1).alias("n"))
+                         for name, df in tables.items()])
+    seed = literal_frame(spark, [(name, 0) for name in tables], "table_name string, n int")
+    counts = labels.unionByName(seed).groupBy("table_name").agg(
+        F.sum("n").cast("long").alias("row_count"))
+    return counts
 
 
 def order_customer_match(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -71,48 +79,66 @@ RELATIONS = (
 def orphan_keys(tables: Mapping[str, DataFrame],
                 relations: Sequence[tuple[str, str, str]] = RELATIONS) -> DataFrame:
     """Per reference, child rows with a key, those matching no parent row and
-    the distinct unmatched keys.  Keys compare exactly."""
-    frames = []
+    the distinct unmatched keys.  Keys compare exactly.
+
+    Every relation's child and parent keys go into one stream grouped by
+    (relation, key), then by relation.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    sides = []
     for child, column, parent in relations:
-        child_keys = (tables[child].where(F.col(column).isNotNull())
-                      .select(F.col(column).alias("k"), F.lit(1).alias("child"), F.lit(0).alias("parent")))
-        parent_keys = (tables[parent].where(F.col(column).isNotNull())
-                       .select(F.col(column).alias("k"), F.lit(0).alias("child"), F.lit(1).alias("parent")))
-        per_key = (child_keys.unionByName(parent_keys).groupBy("k")
-                   .agg(F.sum("child").alias("child"), F.sum("parent").alias("parent")))
-        orphan = (F.col("parent") == 0) & (F.col("child") > 0)
-        frames.append(per_key.agg(
-            F.coalesce(F.sum("child"), F.lit(0)).cast("long").alias("child_rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("child"))), F.lit(0)).cast("long").alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_keys"),
-        ).select(F.lit(f"{child}.{column}->{parent}").alias("relation"),
-                 "child_rows", "orphan_rows", "orphan_keys"))
-    return _union_all(frames)
+        name = f"{child}.{column}->{parent}"
+        sides.append(tables[child].where(F.col(column).isNotNull()).select(
+            F.lit(name).alias("relation"), F.col(column).cast("string").alias("k"),
+            F.lit(1).alias("child"), F.lit(0).alias("parent")))
+        sides.append(tables[parent].where(F.col(column).isNotNull()).select(
+            F.lit(name).alias("relation"), F.col(column).cast("string").alias("k"),
+            F.lit(0).alias("child"), F.lit(1).alias("parent")))
+    per_key = (_union_all(sides).groupBy("relation", "k")
+               .agg(F.sum("child").alias("child"), F.sum("parent").alias("parent")))
+    seed = literal_frame(spark, [(f"{c}.{col}->{p}", None, 0, 1) for c, col, p in relations],
+                         "relation string, k string, child long, parent long")
+    orphan = (F.col("parent") == 0) & (F.col("child") > 0)
+    return per_key.unionByName(seed).groupBy("relation").agg(
+        F.sum("child").cast("long").alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("child"))), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"))
+
+
+def _row_text(df: DataFrame) -> Column:
+    """Exact text form of a whole row: JSON of all columns, NULLs kept,
+    timestamps as full-precision text."""
+    cols = [F.col(f.name).cast("string").alias(f.name)
+            if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else F.col(f.name)
+            for f in df.schema.fields]
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULLs equal), rows repeating another
     row, and first-column values found in more than one row.
 
-    Rows are grouped once by all columns (giving both counts) and once by
-    the first column; the two one-row results are merged by table name.
+    Each row contributes its exact text (for whole-row repeats) and its first
+    column (for repeated keys) to one stream grouped by (table, kind, value).
     """
-    frames = []
+    spark = next(iter(tables.values())).sparkSession
+    parts = []
     for name, df in tables.items():
         first = df.columns[0]
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.lit(None).cast("long").alias("repeated_keys"))
-        per_key = (df.where(F.col(first).isNotNull()).groupBy(first)
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .agg(F.lit(None).cast("long").alias("row_count"),
-                        F.lit(None).cast("long").alias("distinct_rows"),
-                        F.count_if(F.col("n") > 1).alias("repeated_keys")))
-        frames.append(per_row.unionByName(per_key).withColumn("table_name", F.lit(name)))
-    merged = _union_all(frames).groupBy("table_name").agg(
-        F.max("row_count").alias("row_count"), F.max("distinct_rows").alias("distinct_rows"),
-        F.max("repeated_keys").alias("repeated_keys"))
+        parts.append(df.select(F.lit(name).alias("table_name"), F.lit("row").alias("kind"),
+                               _row_text(df).alias("value")))
+        parts.append(df.where(F.col(first).isNotNull()).select(
+            F.lit(name).alias("table_name"), F.lit("key").alias("kind"),
+            F.col(first).cast("string").alias("value")))
+    per_value = _union_all(parts).groupBy("table_name", "kind", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    seed = literal_frame(spark, [(name, "seed", None, 0) for name in tables],
+                         "table_name string, kind string, value string, n long")
+    is_row = F.col("kind") == "row"
+    merged = per_value.unionByName(seed).groupBy("table_name").agg(
+        F.coalesce(F.sum(F.when(is_row, F.col("n"))), F.lit(0)).cast("long").alias("row_count"),
+        F.count_if(is_row).alias("distinct_rows"),
+        F.count_if((F.col("kind") == "key") & (F.col("n") > 1)).alias("repeated_keys"))
     return merged.select("table_name", "row_count", "distinct_rows",
                          (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
                          "repeated_keys")
@@ -121,36 +147,30 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def null_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, empty strings and distinct values.
 
-    Each table is unpivoted to (column, value as text) and grouped once by
-    (column, value); a zero-count seed row per column keeps empty tables in
-    the profile.  Casting to text is exact for every raw column type, so
-    distinct text means distinct value.
+    All tables are unpivoted into one stream of (table, column, value as
+    text), grouped once by value and once by column; a zero-count seed row
+    per column keeps empty tables in the profile.  Casting to text is exact
+    for every raw column type, so distinct text means distinct value.
     """
-    seed_schema = T.StructType([T.StructField("column_name", T.StringType()),
-                                T.StructField("value", T.StringType()),
-                                T.StructField("is_text", T.BooleanType()),
-                                T.StructField("n", T.LongType())])
-    frames = []
+    cells, seeds = [], []
     for name, df in tables.items():
         text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-        cells = df.select(F.explode(F.array(*[
+        cells.append(df.select(F.lit(name).alias("table_name"), F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
                      F.lit(c in text_cols).alias("is_text"))
-            for c in df.columns])).alias("cell")).select("cell.*")
-        per_value = (cells.groupBy("column_name", "value", "is_text")
-                     .agg(F.count(F.lit(1)).alias("n")))
-        seed = spark.createDataFrame([(c, None, c in text_cols, 0) for c in df.columns], seed_schema)
-        per_column = per_value.unionByName(seed).groupBy("column_name").agg(
-            F.sum("n").cast("long").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-            .cast("long").alias("null_count"),
-            F.coalesce(F.sum(F.when(F.col("is_text") & (F.col("value") == ""), F.col("n"))), F.lit(0))
-            .cast("long").alias("empty_count"),
-            F.count("value").alias("distinct_count"),
-        )
-        frames.append(per_column.select(F.lit(name).alias("table_name"), "column_name", "row_count",
-                                        "null_count", "empty_count", "distinct_count"))
-    return _union_all(frames)
+            for c in df.columns])).alias("cell")).select("table_name", "cell.*"))
+        seeds += [(name, c, None, c in text_cols, 0) for c in df.columns]
+    per_value = (_union_all(cells).groupBy("table_name", "column_name", "value", "is_text")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    seed = literal_frame(spark, seeds, "table_name string, column_name string, value string, "
+                                       "is_text boolean, n long")
+    return per_value.unionByName(seed).groupBy("table_name", "column_name").agg(
+        F.sum("n").cast("long").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+        .cast("long").alias("null_count"),
+        F.coalesce(F.sum(F.when(F.col("is_text") & (F.col("value") == ""), F.col("n"))), F.lit(0))
+        .cast("long").alias("empty_count"),
+        F.count("value").alias("distinct_count"))
 
 
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
