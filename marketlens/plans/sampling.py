@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.plans.reports import active_orders
+from marketlens.session import checkpoint_root
 
 _SUMMARY_SCHEMA = T.StructType([T.StructField("key", T.StringType()),
                                 T.StructField("n", T.LongType()),
@@ -55,17 +56,22 @@ def frequent_values(df: DataFrame, column: str, share: float, capacity: int | No
 
     A Misra-Gries summary of ``capacity`` counters per partition finds the
     candidates in one pass; every value at the threshold survives it because
-    the merged undercount is below rows / (capacity + 1).  Candidates, at
-    most about ``1 / (share - 1/(capacity+1))`` of them, are then counted
-    exactly in a second pass.
+    the merged undercount is below rows / (capacity + 1).  The summaries are
+    merged and filtered on the executors; only the candidates, at most about
+    ``1 / (share - 1/(capacity+1))`` of them, reach the driver, and they are
+    counted exactly in a second pass.
     """
     capacity = capacity or int(2 / share)
+    checkpoint_root(df.sparkSession)
+    # One summary per partition: at most capacity + 1 rows each, frozen so
+    # both passes below see the same summaries.
     summaries = df.select(F.col(column).cast("string").alias("key")).mapInPandas(
-        _misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "key").agg(F.sum("n").alias("n")).collect()
-    total = sum(r["n"] for r in merged if r["is_total"])
+        _misra_gries(capacity), _SUMMARY_SCHEMA).checkpoint(eager=True)
+    total = summaries.where(F.col("is_total")).agg(F.sum("n")).first()[0] or 0
     floor = share * total - total / (capacity + 1)
-    candidates = [r["key"] for r in merged if not r["is_total"] and r["n"] >= floor]
+    merged = (summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= F.lit(floor)))
+    candidates = [r["key"] for r in merged.collect()]
     counted = (df.where(F.col(column).cast("string").isin(candidates))
                .groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
     return counted.where(F.col("rows") >= F.lit(share * total))
