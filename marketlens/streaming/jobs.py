@@ -125,17 +125,29 @@ def seller_revenue(items: DataFrame, out_path: str, checkpoint: str) -> Streamin
 
 # Event time
 
+def wall_clock_instant(ts: F.Column) -> F.Column:
+    """The instant whose UTC wall clock equals the zone-less ``ts``.
+
+    Watermarks need zoned timestamps; mapping through microseconds since
+    the epoch keeps day boundaries on the stored wall clock whatever the
+    session time zone is.
+    """
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+
+
 def daily_orders(orders: DataFrame, out_path: str, checkpoint: str,
                  lateness: str = "3 days") -> StreamingQuery:
     """Orders per purchase day, each day written once the event-time
     watermark (latest purchase seen minus ``lateness``) has passed its end;
     rows arriving after that are dropped."""
     days = (orders.where(F.col("order_purchase_timestamp").isNotNull())
-            .select(F.col("order_purchase_timestamp").cast("timestamp").alias("event_time"))
+            .select(wall_clock_instant(F.col("order_purchase_timestamp")).alias("event_time"))
             .withWatermark("event_time", lateness)
             .groupBy(F.window("event_time", "1 day"))
             .agg(F.count(F.lit(1)).alias("orders"))
-            .select(F.to_date(F.col("window.start")).alias("purchase_day"), "orders"))
+            .select(F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400)
+                                          .cast("int")).alias("purchase_day"), "orders"))
     return (days.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(out_path))

@@ -70,3 +70,18 @@ def test_dedup_keeps_first_row_in_table_order(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.schema(schemas.REVIEWS_RAW.struct()).parquet(out).collect())
     assert got == [("r1", "o1", "4", None, "a", "x", "y"), ("r1", "o9", "2", None, None, None, None),
                    ("r2", "o2", "3", None, None, None, None)]
+
+
+def test_watermark_days_ignore_session_time_zone(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        _land(spark, landing, [_order(1, dt.datetime(2017, 3, 1, 23, 30)), _order(2, dt.datetime(2017, 3, 9))],
+              ORDERS.struct())
+        src = stream.read_stream(spark, landing, ORDERS.struct())
+        stream.run_available(stream.daily_orders(src, out, ck, lateness="1 day"))
+        got = {r["purchase_day"]: r["orders"] for r in spark.read.parquet(out).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {dt.date(2017, 3, 1): 1}
