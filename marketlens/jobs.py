@@ -278,6 +278,12 @@ def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return delivery.approx_delivery_days_quantiles(_staged_orders(spark, data_dir))
 
 
+def seller_late_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each seller's delivered orders that arrived after the estimate."""
+    return delivery.seller_late_delivery_rate(read_table(spark, data_dir, "order_items"),
+                                              _staged_orders(spark, data_dir))
+
+
 # Customers
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,6 +308,12 @@ def repeat_interval_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_interval_days(_staged_orders(spark, data_dir))
 
 
+def repeat_buyer_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delivered revenue and the share paid by repeat buyers."""
+    return customers.repeat_buyer_revenue_share(read_table(spark, data_dir, "order_items"),
+                                                _staged_orders(spark, data_dir))
+
+
 def customers_in_many_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """People ordering from more than one state."""
     return customers.customers_in_many_states(_staged_orders(spark, data_dir))

@@ -80,6 +80,23 @@ def repeat_interval_days(staged: DataFrame) -> DataFrame:
                         rounded_ratio(span, F.col("orders") - 1, scale=2, precision=10)))
 
 
+def repeat_buyer_revenue_share(items: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per purchase month: item revenue of delivered orders, the part paid by
+    people with more than one order (any status, any month), and its share."""
+    repeaters = (staged.groupBy("customer_key").agg(F.count_distinct("order_id").alias("n"))
+                 .where(F.col("n") > 1).select("customer_key", F.lit(True).alias("repeat")))
+    per_order = items.groupBy("order_id").agg(F.sum("price").alias("revenue"))
+    orders = staged.where(F.col("status") == DELIVERED).select(
+        "order_id", "customer_key", year_month("purchased_at").alias("year_month"))
+    joined = (per_order.join(orders, "order_id")
+              .join(repeaters, "customer_key", "left"))
+    grouped = joined.groupBy("year_month").agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("repeat"), F.col("revenue"))), F.lit(0))
+        .cast("decimal(20,2)").alias("repeat_revenue"))
+    return grouped.withColumn("repeat_share_pct", percent("repeat_revenue", "revenue"))
+
+
 def customers_in_many_states(staged: DataFrame) -> DataFrame:
     """People whose orders come from two or more states (trimmed, upper case)."""
     state_norm = F.upper(F.regexp_replace("state", r"(?U)^\s+|\s+$", ""))
@@ -138,3 +155,15 @@ WITH {_STAGING}
 SELECT customer_key, count(DISTINCT upper(trim(state, ' \t\n\r\x0b\x0c'))) AS states,
        count(DISTINCT order_id) AS orders
 FROM stage_orders GROUP BY 1 HAVING count(DISTINCT upper(trim(state, ' \t\n\r\x0b\x0c'))) >= 2"""
+
+REPEAT_BUYER_REVENUE_SHARE_SQL = f"""
+WITH {_STAGING},
+r AS (SELECT customer_key FROM stage_orders GROUP BY 1 HAVING count(DISTINCT order_id) > 1),
+l AS (SELECT strftime(o.purchased_at, '%Y-%m') AS year_month, i.price, r.customer_key IS NOT NULL AS rep
+      FROM order_items i JOIN stage_orders o ON i.order_id = o.order_id
+      LEFT JOIN r ON o.customer_key = r.customer_key
+      WHERE o.status = 'delivered'),
+g AS (SELECT year_month, CAST(sum(price) AS DECIMAL(20,2)) AS revenue,
+             CAST(COALESCE(sum(price) FILTER (WHERE rep), 0) AS DECIMAL(20,2)) AS repeat_revenue
+      FROM l GROUP BY 1)
+SELECT *, {sqltext.pct('repeat_revenue', 'revenue')} AS repeat_share_pct FROM g"""

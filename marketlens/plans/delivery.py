@@ -100,6 +100,17 @@ def cross_state_shipments(items: DataFrame, sellers: DataFrame, staged: DataFram
                           exact_mean("day_total", "day_lines").alias("avg_delivery_days"))
 
 
+def seller_late_delivery_rate(items: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per seller: delivered orders (with both dates) holding the seller's
+    lines, and the share that arrived on a later day than estimated."""
+    orders = delivered_with_estimate(staged).select(
+        "order_id", (F.to_date("delivered_at") > F.to_date("estimated_at")).alias("late"))
+    order_sellers = items.select("order_id", "seller_id").distinct()
+    grouped = order_sellers.join(orders, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.count_if("late").alias("late_orders"))
+    return grouped.withColumn("late_pct", percent("late_orders", "delivered_orders"))
+
+
 def positive_deliveries(staged: DataFrame) -> DataFrame:
     return staged.where((F.col("status") == DELIVERED) & (F.col("delivery_days") > 0))
 
@@ -200,3 +211,12 @@ SELECT state, any_value(orders) AS orders,
        CAST(min(delivery_days) FILTER (WHERE pos >= ceiling(0.9 * orders)) AS INTEGER) AS p90,
        CAST(min(delivery_days) FILTER (WHERE pos >= ceiling(0.99 * orders)) AS INTEGER) AS p99
 FROM ranked GROUP BY state"""
+
+SELLER_LATE_DELIVERY_RATE_SQL = f"""
+WITH {_STAGING},
+d AS (SELECT order_id, CAST(delivered_at AS DATE) > CAST(estimated_at AS DATE) AS late FROM stage_orders
+      WHERE status = 'delivered' AND delivered_at IS NOT NULL AND estimated_at IS NOT NULL),
+g AS (SELECT s.seller_id, count(*) AS delivered_orders, count(*) FILTER (WHERE d.late) AS late_orders
+      FROM (SELECT DISTINCT order_id, seller_id FROM order_items) s JOIN d ON s.order_id = d.order_id
+      GROUP BY s.seller_id)
+SELECT *, {sqltext.pct('late_orders', 'delivered_orders')} AS late_pct FROM g"""

@@ -93,6 +93,9 @@ THIRD_CASES = [
     ("audit_share_totals", jobs.audit_share_totals, audits.SHARE_TOTALS_SQL),
     ("audit_null_profile", jobs.audit_null_profile, audits.NULL_PROFILE_SQL),
     ("comment_word_counts", jobs.comment_word_counts, reviews.COMMENT_WORD_COUNTS_SQL),
+    ("seller_late_delivery_rate", jobs.seller_late_delivery_rate, delivery.SELLER_LATE_DELIVERY_RATE_SQL),
+    ("repeat_buyer_revenue_share", jobs.repeat_buyer_revenue_share,
+     customers.REPEAT_BUYER_REVENUE_SHARE_SQL),
 ]
 
 
