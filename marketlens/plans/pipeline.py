@@ -11,7 +11,8 @@ same tables and counts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from marketlens.plans import audits, reports, staging
 from marketlens.sources import schemas
 from marketlens.sources.csv_ingest import (REJECT_COLUMNS, LoadedFile, all_rejects, load_counts,
                                            load_csv, publish_within_budget)
+from marketlens.session import checkpoint_root
 from marketlens.sources.layers import Layers
 from marketlens.sources.review_csv import read_review_export
 
@@ -41,9 +43,27 @@ def default_budgets() -> dict[str, int]:
     return budgets
 
 
+def in_parallel(tasks: list[Callable[[], object]], workers: int = 8) -> list[object]:
+    """Run independent Spark actions from several threads, so their jobs
+    share the cluster instead of queueing one after another."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def check_typed_files(spark: SparkSession, input_dir: str) -> list[LoadedFile]:
     """Parse and check the eight typed raw files, each materialised once."""
-    return [load_csv(spark, csv_path(input_dir, spec.name), spec) for spec in schemas.TYPED_RAW]
+    checkpoint_root(spark)
+    return in_parallel([
+        (lambda spec=spec: load_csv(spark, csv_path(input_dir, spec.name), spec))
+        for spec in schemas.TYPED_RAW])
+
+
+def publish_all(layers: Layers, layer: str, frames: Mapping[str, DataFrame]) -> None:
+    """Publish several tables into one layer concurrently."""
+    layers.ensure(layer)
+    in_parallel([(lambda name=name, df=df: layers.publish(df, layer, name)) for name, df in frames.items()])
 
 
 def quarantine(files: list[LoadedFile], layers: Layers) -> DataFrame:
@@ -57,8 +77,7 @@ def ingest_typed(spark: SparkSession, input_dir: str, layers: Layers) -> DataFra
     """Load every typed raw file into its raw table (replacing it) and set
     rejects aside; returns rows read, loaded and rejected per table."""
     files = check_typed_files(spark, input_dir)
-    for f in files:
-        layers.publish(f.loaded(), "raw", f.spec.name)
+    publish_all(layers, "raw", {f.spec.name: f.loaded() for f in files})
     quarantine(files, layers)
     return load_counts(files)
 
@@ -69,12 +88,21 @@ def ingest_rejects(spark: SparkSession, input_dir: str, layers: Layers) -> DataF
     return quarantine(check_typed_files(spark, input_dir), layers)
 
 
-def review_load(spark: SparkSession, input_dir: str) -> tuple[DataFrame, int]:
-    """Cleaned reviews of the export (materialised) and the number dropped."""
+def review_load(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned reviews of the export and the cleaning counts.
+
+    The export is parsed and checked once and frozen with a reliable
+    checkpoint, so the counts and the published rows come from the same rows.
+    """
+    checkpoint_root(spark)
     raw = read_review_export(spark, csv_path(input_dir, "reviews_raw"))
-    counts = staging.cleaning_counts(raw).first()
-    cleaned = staging.clean_reviews(raw)
-    return cleaned, int(counts["rows_read"] - counts["rows_kept"])
+    checked = staging.review_checks(raw).checkpoint(eager=True)
+    return staging.kept_reviews(checked), staging.check_counts(checked)
+
+
+def _dropped(counts: DataFrame) -> int:
+    row = counts.first()
+    return int(row["rows_read"] - row["rows_kept"])
 
 
 def ingest_with_budget(spark: SparkSession, input_dir: str, layers: Layers,
@@ -84,9 +112,9 @@ def ingest_with_budget(spark: SparkSession, input_dir: str, layers: Layers,
     budgets = {**default_budgets(), **(budgets or {})}
     files = check_typed_files(spark, input_dir)
     quarantine(files, layers)
-    cleaned, dropped = review_load(spark, input_dir)
+    cleaned, counts = review_load(spark, input_dir)
     loads = [(f.spec.name, f.rows_rejected, budgets[f.spec.name], f.loaded()) for f in files]
-    loads.append(("reviews", dropped, budgets["reviews"], cleaned))
+    loads.append(("reviews", _dropped(counts), budgets["reviews"], cleaned))
     return publish_within_budget(loads, layers)
 
 
@@ -128,33 +156,48 @@ def run_batch(spark: SparkSession, input_dir: str, layers: Layers,
     """
     budgets = {**default_budgets(), **(budgets or {})}
     files = check_typed_files(spark, input_dir)
-    cleaned, dropped = review_load(spark, input_dir)
+    cleaned, cleaning = review_load(spark, input_dir)
     over = [f.spec.name for f in files if f.rows_rejected > budgets[f.spec.name]]
-    if dropped > budgets["reviews"]:
+    if _dropped(cleaning) > budgets["reviews"]:
         over.append("reviews")
     if over:
         raise BudgetExceeded(f"rejected rows exceed the budget for: {', '.join(over)}")
 
-    for f in files:
-        layers.publish(f.loaded(), "raw", f.spec.name)
-    quarantine(files, layers)
-    layers.publish(cleaned, "raw", "reviews")
+    raw_tables = {f.spec.name: f.loaded() for f in files}
+    raw_tables["reviews"] = cleaned
+    raw_tables["review_cleaning_counts"] = cleaning
+    raw_tables[QUARANTINE] = all_rejects(files).select(*REJECT_COLUMNS)
+    publish_all(layers, "raw", raw_tables)
 
-    layers.publish(staging.stage_orders(layers.read("raw", "shop_orders"), layers.read("raw", "customers")),
-                   "staging", "orders_enriched")
-    layers.publish(staging.stage_products(layers.read("raw", "products"),
-                                          layers.read("raw", "category_translation")),
-                   "staging", "products_categorized")
-    for name, df in build_reports(layers).items():
-        layers.publish(df, "mart", name)
+    publish_all(layers, "staging", {
+        "orders_enriched": staging.stage_orders(layers.read("raw", "shop_orders"),
+                                                layers.read("raw", "customers")),
+        "products_categorized": staging.stage_products(layers.read("raw", "products"),
+                                                       layers.read("raw", "category_translation")),
+    })
+    publish_all(layers, "mart", build_reports(layers))
 
     published = {spec.name: layers.read("raw", spec.name) for spec in schemas.TYPED_RAW}
     published["reviews"] = layers.read("raw", "reviews")
     published["orders_enriched"] = layers.read("staging", "orders_enriched")
     published["products_categorized"] = layers.read("staging", "products_categorized")
+    layers.publish(layer_row_counts(layers, published), "mart", "layer_row_counts")
     return audits.row_counts(published)
 
 
+def layer_row_counts(layers: Layers, published: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of every published table by layer, the eleven reports included."""
+    layer_of = {name: ("staging" if name in ("orders_enriched", "products_categorized") else "raw")
+                for name in published}
+    tables = dict(published)
+    for name in REPORTS:
+        tables[name] = layers.read("mart", name)
+        layer_of[name] = "mart"
+    counts = audits.row_counts(tables)
+    mapping = F.create_map(*[F.lit(v) for name, layer in layer_of.items() for v in (name, layer)])
+    return counts.select(F.element_at(mapping, F.col("table_name")).alias("layer"), "table_name", "row_count")
+
+
 def publish_staging(layers: Layers, staged_orders: DataFrame, staged_products: DataFrame,
                     mode: str = "overwrite") -> DataFrame:
     """Publish the staging tables and return their row counts read back by name."""

@@ -69,7 +69,8 @@ def stage_products(products: DataFrame, translation: DataFrame,
     )
 
 
-def _review_checks(raw: DataFrame, min_score: int, max_score: int) -> DataFrame:
+def review_checks(raw: DataFrame, min_score: int = 1, max_score: int = 5) -> DataFrame:
+    """Typed review columns plus ``score_ok`` and ``timestamps_ok`` flags."""
     score = parse_score("review_score")
     return raw.select(
         "review_id", "order_id",
@@ -90,7 +91,11 @@ def clean_reviews(raw: DataFrame, min_score: int = 1, max_score: int = 5) -> Dat
     cut to whole seconds.  Comments are dropped.  Repeated rows and ids stay:
     this job never deduplicates.
     """
-    checked = _review_checks(raw, min_score, max_score)
+    return kept_reviews(review_checks(raw, min_score, max_score))
+
+
+def kept_reviews(checked: DataFrame) -> DataFrame:
+    """The cleaned reviews of rows checked by :func:`review_checks`."""
     return (checked
             .where(F.col("score_ok") & F.col("timestamps_ok"))
             .select("review_id", "order_id",
@@ -104,7 +109,11 @@ def cleaning_counts(raw: DataFrame, min_score: int = 1, max_score: int = 5) -> D
     A single pass with conditional counts; every source row is counted, so
     ``rows_read = rows_kept + dropped_score + dropped_timestamp``.
     """
-    checked = _review_checks(raw, min_score, max_score)
+    return check_counts(review_checks(raw, min_score, max_score))
+
+
+def check_counts(checked: DataFrame) -> DataFrame:
+    """Rows read, kept and dropped by reason, of rows checked by :func:`review_checks`."""
     return checked.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("score_ok") & F.col("timestamps_ok")).alias("rows_kept"),
