@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import (audits, basket, customers, delivery, geo, models, pipeline, reports,
+from marketlens.plans import (audits, basket, batch, customers, delivery, geo, models, reports,
                               reviews, sales, sampling, staging)
 from marketlens.session import work_folder
 from marketlens.sources import review_csv, schemas
@@ -439,8 +439,8 @@ def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     showing that a rerun replaces them) and read their row counts back by name."""
     layers = _layers(spark, "publish")
     staged, products = _staged_orders(spark, data_dir), _staged_products(spark, data_dir)
-    pipeline.publish_staging(layers, staged, products)
-    return pipeline.publish_staging(layers, staged, products)
+    batch.publish_staging(layers, staged, products)
+    return batch.publish_staging(layers, staged, products)
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,7 +455,7 @@ def dedupe_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish order lines, payments and review rows without exact repeats;
     return the deduplicated order lines."""
     layers = _layers(spark, "dedupe")
-    out = pipeline.dedupe_tables({name: read_table(spark, data_dir, name)
+    out = batch.dedupe_tables({name: read_table(spark, data_dir, name)
                                   for name in ("order_items", "payments", "reviews_raw")}, layers)
     return out["order_items"]
 
