@@ -15,9 +15,6 @@ from marketlens.functions.text import cut_to_seconds, parse_score, readable_time
 
 DEFAULT_CATEGORY = "sem_categoria"
 
-STAGED_ORDER_COLUMNS = ["order_id", "customer_key", "state", "city", "status",
-                        "purchased_at", "delivered_at", "estimated_at", "delivery_days"]
-
 
 def stage_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders joined to their customer record, one row per joined order.

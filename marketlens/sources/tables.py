@@ -7,8 +7,6 @@ columns a job needs are chosen later and Spark prunes the scan to them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.schemas import SPECS
@@ -23,19 +21,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     spec = SPECS.get(name)
     reader = spark.read.schema(spec.struct()) if spec is not None else spark.read
     return reader.parquet(table_path(data_dir, name))
-
-
-@dataclass
-class RawTables:
-    """Lazy access to the raw tables of one data folder."""
-
-    spark: SparkSession
-    data_dir: str
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "data_dir"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
