@@ -37,10 +37,10 @@ def cooccurring_pairs(baskets: DataFrame, basket: str, item: str, min_count: int
                       small_limit: int = 64) -> DataFrame:
     """Pairs ``(a, b)`` with ``a < b`` held together by at least ``min_count``
     baskets, with ``baskets`` = that number.  Items compare by value; NULL
-    items are ignored."""
+    items and rows without a basket are ignored."""
     if min_count < 2:
         raise ValueError("min_count must be at least 2")
-    members = baskets.where(F.col(item).isNotNull()).select(
+    members = baskets.where(F.col(item).isNotNull() & F.col(basket).isNotNull()).select(
         F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
     sizes = members.groupBy("basket").agg(F.count(F.lit(1)).alias("k"))
     tagged = members.join(sizes, "basket")

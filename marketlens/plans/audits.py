@@ -184,7 +184,9 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
             .select("order_id", F.lit(None).cast("decimal(11,2)").alias("item_amount"),
                     F.col("payment_value").alias("paid"),
                     F.lit(0).alias("is_line"), F.lit(1).alias("is_payment")))
-    per_order = line_amounts.unionByName(paid).groupBy("order_id").agg(
+    # A NULL order id matches nothing, so NULL-id lines and payments stay apart.
+    side = F.when(F.col("order_id").isNull(), F.col("is_line")).alias("null_side")
+    per_order = line_amounts.unionByName(paid).groupBy("order_id", side).agg(
         F.sum("item_amount").alias("items_sum"), F.sum("paid").alias("paid_sum"),
         F.sum("is_line").alias("lines"), F.sum("is_payment").alias("payments"))
     items_total = F.when(F.col("lines") > 0, F.col("items_sum")).cast("decimal(20,2)")

@@ -25,7 +25,7 @@ def category_association_rules(items: DataFrame, products: DataFrame,
                .join(products.select("product_id", "category"), "product_id")
                .select("order_id", "category").distinct())
     per_category = baskets.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-    total = baskets.select("order_id").distinct().count()
+    total = baskets.where(F.col("order_id").isNotNull()).select("order_id").distinct().count()
     pairs = cooccurring_pairs(baskets, "order_id", "category", min_count=max(min_support, 2))
     if min_support < 2:
         raise ValueError("min_support must be at least 2")

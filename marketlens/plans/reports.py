@@ -162,7 +162,9 @@ def seller_sales(items: DataFrame, sellers: DataFrame) -> DataFrame:
 
     Lines are summed per (seller, order) before the seller lookup, so a
     seller holding a large share of all lines adds one row per order to the
-    join, and the lookup joins one row per seller.
+    join, and the lookup joins one row per seller.  The result is summed
+    again by seller and location, which only matters if a seller id were
+    listed twice.
     """
     per_order = (items.groupBy("seller_id", "order_id")
                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")))
@@ -170,8 +172,11 @@ def seller_sales(items: DataFrame, sellers: DataFrame) -> DataFrame:
         F.count("order_id").alias("orders"),
         F.sum("lines").alias("items_sold"),
         F.sum("revenue").alias("revenue"))
-    return per_seller.join(
+    located = per_seller.join(
         sellers.select("seller_id", "seller_state", "seller_city"), "seller_id", "inner")
+    return located.groupBy("seller_id", "seller_state", "seller_city").agg(
+        F.max("orders").alias("orders"), F.sum("items_sold").alias("items_sold"),
+        F.sum("revenue").alias("revenue"))
 
 
 def top_sellers(items: DataFrame, sellers: DataFrame, n: int = 10) -> DataFrame:

@@ -90,9 +90,11 @@ def product_sales(items: DataFrame, products: DataFrame, staged: DataFrame) -> D
     """Lines and item revenue per (category, product), delivered orders."""
     lines = delivered_lines(items.select("order_id", "product_id", "price"), staged)
     per_product = lines.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("items_sold"),
-        F.sum("price").cast("decimal(20,2)").alias("revenue"))
-    return per_product.join(products.select("product_id", "category"), "product_id")
+        F.count(F.lit(1)).alias("items_sold"), F.sum("price").alias("revenue"))
+    return (per_product.join(products.select("product_id", "category"), "product_id")
+            .groupBy("category", "product_id")
+            .agg(F.sum("items_sold").alias("items_sold"),
+                 F.sum("revenue").cast("decimal(20,2)").alias("revenue")))
 
 
 def top_products_per_category(items: DataFrame, products: DataFrame, staged: DataFrame,
