@@ -10,9 +10,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,15 +131,20 @@ def _purchase_features(staged: DataFrame) -> DataFrame:
 
 
 def _fit_and_score(train: DataFrame, test: DataFrame, categorical: list[str], numeric: list[str],
-                   label: str, seed: int = 11) -> DataFrame:
+                   label: str, seed: int = 11, learner: str = "logistic") -> DataFrame:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
                             outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric,
-                                outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4,
-                        stepSize=0.1, seed=seed)
-    model = Pipeline(stages=indexers + [encoder, assembler, gbt]).fit(train)
+                                outputCol="raw_features", handleInvalid="keep")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
+    if learner == "gbt":
+        clf = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4,
+                            stepSize=0.1, seed=seed)
+    else:
+        clf = LogisticRegression(labelCol=label, featuresCol="features", regParam=0.01,
+                                 elasticNetParam=0.0, maxIter=100)
+    model = Pipeline(stages=indexers + [encoder, assembler, scaler, clf]).fit(train)
     return model.transform(test).withColumn("p", vector_to_array("probability")[1])
 
 
@@ -148,10 +153,15 @@ def _with_fill(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def late_delivery_model(staged: DataFrame, items: DataFrame, products: DataFrame,
-                        sellers: DataFrame) -> DataFrame:
+                        sellers: DataFrame, learner: str = "logistic") -> DataFrame:
     """Probability that a delivered order arrives on a later day than
     estimated, from facts known at purchase; trained on the other orders
-    and returned for the held-out ones."""
+    and returned for the held-out ones.
+
+    The default learner is an L2-regularised logistic regression over
+    one-hot locations and scaled order facts: it stays stable on small
+    samples, where boosted trees overfit (``learner="gbt"`` is available).
+    """
     rows = _purchase_features(delivered_with_estimate(staged)).withColumn(
         "late", (F.to_date("delivered_at") > F.to_date("estimated_at")).cast("double"))
     feats = rows.join(order_line_features(items, products, sellers), "order_id", "left")
@@ -160,15 +170,23 @@ def late_delivery_model(staged: DataFrame, items: DataFrame, products: DataFrame
     feats = _with_fill(feats.withColumn("same_state", (F.col("seller_state") == F.col("state"))
                                         .cast("double")), numeric + ["same_state"])
     train, test = feats.where(~is_test_row()), feats.where(is_test_row())
-    scored = _fit_and_score(train, test, ["state", "seller_state"], numeric + ["same_state"], "late")
+    scored = _fit_and_score(train, test, ["state", "seller_state"], numeric + ["same_state"], "late",
+                            learner=learner)
     return scored.select("order_id", F.col("p").alias("p_late"))
 
 
+# Delivery timing carries most of the low-score signal; a few order facts
+# refine it without letting small samples overfit on noisy columns.
+LOW_SCORE_CATEGORICAL = ["bucket", "status"]
+LOW_SCORE_NUMERIC = ["days_late", "delivery_days", "has_dates", "promised_days", "lines", "sellers"]
+
+
 def low_score_model(reviews: DataFrame, staged: DataFrame, items: DataFrame, products: DataFrame,
-                    sellers: DataFrame) -> DataFrame:
-    """Probability that a review scores 1 or 2, from order, delivery, line,
-    product and location facts (no review column); trained on the other
-    orders' reviews and returned for the held-out ones."""
+                    sellers: DataFrame, learner: str = "gbt") -> DataFrame:
+    """Probability that a review scores 1 or 2, from delivery timing and a
+    few order facts (no review column); trained on the other orders'
+    reviews and returned for the held-out ones, with gradient-boosted trees
+    by default (``learner="logistic"`` is available)."""
     orders = _purchase_features(staged)
     has_dates = F.col("delivered_at").isNotNull() & F.col("estimated_at").isNotNull()
     days_late = calendar_days("estimated_at", "delivered_at")
@@ -181,12 +199,10 @@ def low_score_model(reviews: DataFrame, staged: DataFrame, items: DataFrame, pro
     rows = (reviews.select("review_id", "order_id", (F.col("review_score") <= 2).cast("double").alias("low"))
             .join(orders, "order_id"))
     feats = rows.join(order_line_features(items, products, sellers), "order_id", "left")
-    numeric = ["days_late", "delivery_days", "has_dates", "promised_days", "purchase_month",
-               "purchase_weekday", "purchase_hour", "lines", "sellers", "price_total",
-               "freight_total", "weight_total"]
+    numeric = LOW_SCORE_NUMERIC
     feats = _with_fill(feats, numeric)
     train, test = feats.where(~is_test_row()), feats.where(is_test_row())
-    scored = _fit_and_score(train, test, ["bucket", "status", "state", "seller_state"], numeric, "low")
+    scored = _fit_and_score(train, test, LOW_SCORE_CATEGORICAL, numeric, "low", learner=learner)
     return scored.select("review_id", "order_id", F.col("p").alias("p_low"))
 
 

@@ -79,7 +79,9 @@ def test_forecast_needs_two_months(spark):
     assert models.monthly_order_forecast(staged).count() == 0
 
 
-def test_late_delivery_model_beats_state_baseline(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_delivery_model_beats_state_baseline(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     staged = jobs.stage_orders(spark, sf001)
     rows = (delivered_with_estimate(staged)
             .select("order_id", "state", (F.to_date("delivered_at") > F.to_date("estimated_at")).alias("late")))
@@ -98,7 +100,9 @@ def test_late_delivery_model_beats_state_baseline(spark, sf001):
     assert model_auc >= base_auc - 0.01
 
 
-def test_low_score_model_beats_bucket_baseline(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_low_score_model_beats_bucket_baseline(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     staged = jobs.stage_orders(spark, sf001)
     reviews = jobs.clean_reviews(spark, sf001)
     has = F.col("delivered_at").isNotNull() & F.col("estimated_at").isNotNull()
