@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions import sqltext
 from marketlens.functions.dates import calendar_days
 from marketlens.plans import audits, customers
 from marketlens.plans.delivery import delivered_with_estimate
@@ -247,3 +248,20 @@ def monthly_order_forecast(staged: DataFrame, horizon: int = 3, min_ratio: float
 def customer_rfm_segments(staged: DataFrame, items: DataFrame) -> DataFrame:
     """Segments of the people in :func:`customers.customer_rfm`."""
     return customer_segments(customers.customer_rfm(staged, items))
+
+
+MONTHLY_ORDER_FORECAST_SQL = f"""
+WITH {sqltext.STAGING_CTES},
+m AS (SELECT strftime(purchased_at, '%Y-%m') AS year_month, count(DISTINCT order_id) AS orders,
+             year(min(purchased_at)) * 12 + month(min(purchased_at)) - 1 AS idx
+      FROM stage_orders GROUP BY 1),
+med AS (SELECT median(orders) AS med FROM m),
+k AS (SELECT m.* FROM m, med WHERE NOT (m.orders < 0.1 * med.med)),
+o AS (SELECT min(idx) AS origin FROM k),
+fit AS (SELECT regr_intercept(orders, idx - o.origin) AS a, regr_slope(orders, idx - o.origin) AS b,
+               count(*) AS n FROM k, o),
+l AS (SELECT max(idx) AS last FROM m),
+h AS (SELECT unnest([1, 2, 3]) AS h)
+SELECT printf('%04d-%02d', (l.last + h.h) // 12, (l.last + h.h) % 12 + 1) AS year_month,
+       fit.a + fit.b * (l.last + h.h - o.origin) AS forecast_orders
+FROM fit, l, o, h WHERE fit.n >= 2"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from marketlens import jobs
-from marketlens.plans import audits, customers, delivery, geo, reports, reviews, sales, staging
+from marketlens.plans import audits, customers, delivery, geo, models, reports, reviews, sales, staging
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -96,6 +96,8 @@ THIRD_CASES = [
     ("seller_late_delivery_rate", jobs.seller_late_delivery_rate, delivery.SELLER_LATE_DELIVERY_RATE_SQL),
     ("repeat_buyer_revenue_share", jobs.repeat_buyer_revenue_share,
      customers.REPEAT_BUYER_REVENUE_SHARE_SQL),
+    ("monthly_order_forecast", jobs.monthly_order_forecast, models.MONTHLY_ORDER_FORECAST_SQL),
+    ("normalize_locations", jobs.normalize_locations, geo.NORMALIZE_LOCATIONS_SQL),
 ]
 
 
