@@ -70,3 +70,14 @@ def test_top_products_limit_runs_before_the_shuffle(spark, sf001):
 def test_place_names_use_vectorised_python(spark, sf001):
     text = plan_text(jobs.normalize_locations(spark, sf001))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+
+
+ALL_JOBS = sorted(name for name, fn in vars(jobs).items()
+                  if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__)
+
+
+@pytest.mark.parametrize("name", ALL_JOBS)
+def test_no_cross_products_or_row_python(spark, sf001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001), "simple")
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in text
