@@ -66,9 +66,16 @@ def cooccurring_pairs(baskets: DataFrame, basket: str, item: str, min_count: int
     big_only = (overlap_pairs.select("a", "b", F.explode(F.array("o1", "o2")).alias("basket"))
                 .groupBy("a", "b").agg(F.count_distinct("basket").alias("big_n2")))
 
-    combined = (small_counts.join(big_of_small, ["a", "b"], "full")
-                .join(big_only, ["a", "b"], "full"))
-    total = (F.coalesce("small_n", F.lit(0))
-             + F.greatest(F.coalesce("big_n", F.lit(0)), F.coalesce("big_n2", F.lit(0))))
+    # One grouped union instead of two full outer joins: a single shuffle.
+    zero = F.lit(0).cast("long")
+    parts = (small_counts.select("a", "b", F.col("small_n").cast("long").alias("small_n"),
+                                 zero.alias("big_n"), zero.alias("big_n2"))
+             .unionByName(big_of_small.select("a", "b", zero.alias("small_n"),
+                                              F.col("big_n").cast("long").alias("big_n"), zero.alias("big_n2")))
+             .unionByName(big_only.select("a", "b", zero.alias("small_n"), zero.alias("big_n"),
+                                          F.col("big_n2").cast("long").alias("big_n2"))))
+    combined = parts.groupBy("a", "b").agg(F.sum("small_n").alias("small_n"), F.max("big_n").alias("big_n"),
+                                           F.max("big_n2").alias("big_n2"))
+    total = F.col("small_n") + F.greatest(F.col("big_n"), F.col("big_n2"))
     return (combined.select("a", "b", total.cast("long").alias("baskets"))
             .where(F.col("baskets") >= min_count))
