@@ -22,6 +22,7 @@ from marketlens.functions.dates import calendar_days
 from marketlens.plans import audits, customers
 from marketlens.plans.delivery import delivered_with_estimate
 from marketlens.plans.reviews import delay_bucket
+from marketlens.session import checkpoint_root
 
 RFM = ("recency_days", "frequency", "monetary")
 
@@ -70,6 +71,7 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_polish: int
     MLlib fits the centers; Lloyd passes then continue until no person
     changes segment, so every person ends nearest to its own segment's mean.
     """
+    checkpoint_root(rfm.sparkSession)
     features = standardized_rfm(rfm).checkpoint(eager=True)
     distinct = features.select(*RFM).distinct().count()
     k = min(k, distinct)
