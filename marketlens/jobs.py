@@ -355,6 +355,11 @@ def reused_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.reused_review_ids(read_table(spark, data_dir, "reviews_raw"))
 
 
+def review_answer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unanswered reviews and exact median hours to answer, per creation month."""
+    return reviews.review_answer_backlog(_clean_reviews(spark, data_dir))
+
+
 def comment_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty most frequent words in low-score review messages."""
     return reviews.comment_word_counts(read_table(spark, data_dir, "reviews_raw"))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import sqltext
-from marketlens.functions.dates import calendar_days, seconds_between
+from marketlens.functions.dates import calendar_days, seconds_between, year_month
 from marketlens.functions.numeric import exact_mean, percent, rounded_ratio
 from marketlens.functions.text import parse_score, valid_score, words
+from marketlens.operators.quantiles import middle_values
 from marketlens.operators.shares import sort_keys, top_n
 from marketlens.plans.delivery import delivered_with_estimate
 
@@ -105,6 +106,24 @@ def reused_review_ids(raw: DataFrame) -> DataFrame:
     return grouped.where(F.col("orders") >= 2)
 
 
+def review_answer_backlog(reviews: DataFrame) -> DataFrame:
+    """Per review creation month: cleaned reviews, those without an answer
+    time, and the exact median hours from creation to answer of the rest
+    (mean of the two middle values, rounded half away from zero)."""
+    rows = reviews.select(
+        year_month("review_creation_date").alias("year_month"),
+        F.col("review_answer_timestamp").isNull().alias("open"),
+        seconds_between("review_creation_date", "review_answer_timestamp").alias("s"))
+    counts = rows.groupBy("year_month").agg(F.count(F.lit(1)).alias("reviews"),
+                                            F.count_if("open").alias("unanswered"))
+    middles = middle_values(rows, ["year_month"], "s", bin_width=3600).withColumnRenamed(
+        "year_month", "m_year_month")
+    joined = counts.join(middles, counts["year_month"].eqNullSafe(middles["m_year_month"]), "left")
+    return joined.select("year_month", "reviews", "unanswered",
+                         rounded_ratio(F.col("low") + F.col("high"), F.lit(7200), scale=2,
+                                       precision=12).alias("median_hours"))
+
+
 def comment_word_counts(raw: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` most frequent words in messages of reviews scored 1 or 2:
     total occurrences and rows containing the word.
@@ -188,3 +207,20 @@ r AS (SELECT row_number() OVER () AS rid, msg FROM s WHERE score_value BETWEEN 1
 w AS (SELECT rid, unnest(regexp_extract_all(lower(msg), '\\p{{L}}+')) AS word FROM r)
 SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS reviews
 FROM w GROUP BY word ORDER BY occurrences DESC, word LIMIT 50"""
+
+REVIEW_ANSWER_BACKLOG_SQL = f"""
+WITH {_CLEAN},
+r AS (SELECT strftime(review_creation_date, '%Y-%m') AS year_month,
+             review_answer_timestamp IS NULL AS open,
+             epoch(review_answer_timestamp) - epoch(review_creation_date) AS s
+      FROM clean_reviews),
+c AS (SELECT year_month, count(*) AS reviews, count(*) FILTER (WHERE open) AS unanswered FROM r GROUP BY 1),
+k AS (SELECT year_month, s, row_number() OVER (PARTITION BY year_month ORDER BY s) AS pos,
+             count(*) OVER (PARTITION BY year_month) AS n
+      FROM r WHERE s IS NOT NULL),
+m AS (SELECT year_month, max(s) FILTER (WHERE pos = (n + 1) // 2) AS low,
+             max(s) FILTER (WHERE pos = n // 2 + 1) AS high
+      FROM k GROUP BY 1)
+SELECT c.year_month, c.reviews, c.unanswered,
+       {sqltext.ratio('m.low + m.high', '7200', scale=2, precision=12)} AS median_hours
+FROM c LEFT JOIN m ON c.year_month IS NOT DISTINCT FROM m.year_month"""

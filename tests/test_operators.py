@@ -68,3 +68,26 @@ def test_share_and_top_n_ties(spark):
     assert {r["g"]: r["pct"] for r in shared.collect()} == {
         "a": Decimal("28.57"), "b": Decimal("28.57"), None: Decimal("28.57"), "c": Decimal("14.29")}
     assert [r["g"] for r in top_n(shared, 3, ["-n", "g"]).collect()] == ["a", "b", None]
+
+
+def test_middle_values_match_sorting(spark):
+    import random
+
+    from marketlens.operators.quantiles import middle_values
+
+    rng = random.Random(5)
+    rows = [("hot", rng.randrange(-50, 5000)) for _ in range(1500)]
+    rows += [(f"g{i % 7}", rng.randrange(0, 300)) for i in range(200)]
+    rows += [(None, v) for v in (5, 1, 9, 9)] + [("one", 42), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r["g"]: (r["n"], r["low"], r["high"]) for r in middle_values(df, ["g"], "v", bin_width=37).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    expected = {}
+    for g, vs in groups.items():
+        vs.sort()
+        n = len(vs)
+        expected[g] = (n, vs[(n + 1) // 2 - 1], vs[n // 2])
+    assert got == expected

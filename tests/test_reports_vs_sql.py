@@ -98,6 +98,7 @@ THIRD_CASES = [
      customers.REPEAT_BUYER_REVENUE_SHARE_SQL),
     ("monthly_order_forecast", jobs.monthly_order_forecast, models.MONTHLY_ORDER_FORECAST_SQL),
     ("normalize_locations", jobs.normalize_locations, geo.NORMALIZE_LOCATIONS_SQL),
+    ("review_answer_backlog", jobs.review_answer_backlog, reviews.REVIEW_ANSWER_BACKLOG_SQL),
 ]
 
 
