@@ -160,8 +160,8 @@ def null_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
                      F.lit(c in text_cols).alias("is_text"))
             for c in df.columns])).alias("cell")).select("table_name", "cell.*"))
         seeds += [(name, c, None, c in text_cols, 0) for c in df.columns]
-    per_value = (_union_all(cells).groupBy("table_name", "column_name", "value", "is_text")
-                 .agg(F.count(F.lit(1)).alias("n")))
+    per_value = (_union_all(cells).groupBy("table_name", "column_name", "value")
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("is_text").alias("is_text")))
     seed = literal_frame(spark, seeds, "table_name string, column_name string, value string, "
                                        "is_text boolean, n long")
     return per_value.unionByName(seed).groupBy("table_name", "column_name").agg(

@@ -172,7 +172,8 @@ def dedup_reviews(raw: DataFrame, out_path: str, checkpoint: str,
                   order_column: str = "row_seq") -> StreamingQuery:
     """Pass each (review_id, order_id) pair through once: the first row in
     ``order_column`` order wins, later repeats are dropped.  Seen pairs are
-    kept, without expiry, in the checkpointed state store."""
+    kept, without expiry, in the checkpointed state store; for very many
+    pairs run the session with the RocksDB state store provider."""
     columns = schemas.REVIEWS_RAW.names
     out_schema = schemas.REVIEWS_RAW.struct()
     deduped = raw.groupBy("review_id", "order_id").applyInPandasWithState(
