@@ -157,7 +157,7 @@ def audit_incomplete_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Child rows whose key finds no parent, per reference."""
+    """Child rows whose key finds no parent row, per key relation between tables."""
     return audits.orphan_keys(_raw_tables(spark, data_dir))
 
 

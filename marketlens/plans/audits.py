@@ -63,7 +63,7 @@ def order_customer_match(orders: DataFrame, customers: DataFrame) -> DataFrame:
         & (F.col("customers_without_order") == 0))
 
 
-# Child column -> parent table references between the raw tables.
+# Child column -> parent table key relations between the raw tables.
 RELATIONS = (
     ("shop_orders", "customer_id", "customers"),
     ("customers", "customer_id", "shop_orders"),
@@ -78,7 +78,7 @@ RELATIONS = (
 
 def orphan_keys(tables: Mapping[str, DataFrame],
                 relations: Sequence[tuple[str, str, str]] = RELATIONS) -> DataFrame:
-    """Per reference, child rows with a key, those matching no parent row and
+    """Per key relation, child rows with a key, those matching no parent row and
     the distinct unmatched keys.  Keys compare exactly.
 
     Every relation's child and parent keys go into one stream grouped by
