@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,23 +65,14 @@ def normalize_state(raw) -> Column:
             .when(head.rlike(_STATE_PATTERN), head))
 
 
-def _city_key(text: str | None) -> str | None:
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", text)
-    plain = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    plain = re.sub(r"\s+", " ", plain.lower()).strip()
-    if plain.endswith("/"):
-        plain = plain[:-1]
-    plain = plain.strip()
-    return plain or None
-
-
-@F.pandas_udf(T.StringType())
-def normalize_city(cities: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def normalize_city(cities: pa.Array) -> pa.Array:
     """City text without accents, in lower case, single-spaced, with no
-    trailing ``'/'``; empty becomes NULL.  Vectorised over Arrow batches."""
-    return cities.map(_city_key, na_action="ignore")
+    trailing ``'/'``; empty becomes NULL.  Works on whole Arrow batches."""
+    plain = pc.replace_substring_regex(pc.utf8_normalize(cities, "NFD"), r"\p{M}+", "")
+    plain = pc.utf8_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(plain), r"[\s\v\x1c-\x1f\x85\p{Z}]+", " "))
+    plain = pc.utf8_trim_whitespace(pc.replace_substring_regex(plain, "/$", ""))
+    return pc.if_else(pc.equal(plain, ""), None, plain)
 
 
 def words(text) -> Column:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (audits, basket, batch, customers, delivery, geo, models, reports,
                               reviews, sales, sampling, staging)
-from marketlens.session import work_folder
 from marketlens.sources import review_csv, schemas
-from marketlens.sources.layers import Layers
+from marketlens.sources.layers import table_layers
 from marketlens.sources.tables import read_table
 
 
@@ -32,18 +31,28 @@ def _clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 # Staging
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders joined to their customer record, with calendar delivery days."""
-    return _staged_orders(spark, data_dir)
+    """Orders joined to their customer record, with calendar delivery days,
+    published as ``orders_enriched`` in the staging layer."""
+    layers = table_layers(spark, data_dir)
+    layers.publish(_staged_orders(spark, data_dir), "staging", "orders_enriched")
+    return layers.read("staging", "orders_enriched")
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product with one category name."""
-    return _staged_products(spark, data_dir)
+    """Every product with one category name, published as
+    ``products_categorized`` in the staging layer."""
+    layers = table_layers(spark, data_dir)
+    layers.publish(_staged_products(spark, data_dir), "staging", "products_categorized")
+    return layers.read("staging", "products_categorized")
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews with a valid score and readable timestamps, typed."""
-    return _clean_reviews(spark, data_dir)
+    """Reviews with a valid score and readable timestamps, typed, published as
+    ``reviews`` in the raw layer next to ``review_cleaning_counts``."""
+    layers = table_layers(spark, data_dir)
+    layers.publish(_clean_reviews(spark, data_dir), "raw", "reviews")
+    layers.publish(staging.cleaning_counts(read_table(spark, data_dir, "reviews_raw")), "raw", "review_cleaning_counts")
+    return layers.read("raw", "reviews")
 
 
 # Reports
@@ -168,7 +177,7 @@ def audit_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty strings and distinct values of every raw column."""
-    return audits.null_profile(spark, _raw_tables(spark, data_dir))
+    return audits.null_profile(_raw_tables(spark, data_dir))
 
 
 def audit_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,24 +443,17 @@ def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Publishing and files
 
-def _layers(spark: SparkSession, purpose: str) -> Layers:
-    root = work_folder(spark, purpose)
-    return Layers(spark, root, prefix=f"marketlens_{root.rsplit('-', 1)[-1]}")
-
-
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staged orders and products to a fresh staging layer (twice,
-    showing that a rerun replaces them) and read their row counts back by name."""
-    layers = _layers(spark, "publish")
-    staged, products = _staged_orders(spark, data_dir), _staged_products(spark, data_dir)
-    batch.publish_staging(layers, staged, products)
-    return batch.publish_staging(layers, staged, products)
+    """Publish the staged orders and products to the staging layer, in place of
+    earlier versions, and read their row counts back by name."""
+    return batch.publish_staging(table_layers(spark, data_dir), _staged_orders(spark, data_dir),
+                                 _staged_products(spark, data_dir))
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned reviews as a CSV folder with a header and read it
-    back with the reviews schema."""
-    path = work_folder(spark, "reviews-csv")
+    """Write the cleaned reviews as a CSV folder with a header, in place of an
+    earlier export, and read it back with the reviews schema."""
+    path = f"{table_layers(spark, data_dir).root}/exports/reviews"
     review_csv.write_csv(_clean_reviews(spark, data_dir), path)
     return review_csv.read_typed_csv(spark, path, schemas.REVIEWS)
 
@@ -459,7 +461,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish order lines, payments and review rows without exact repeats;
     return the deduplicated order lines."""
-    layers = _layers(spark, "dedupe")
+    layers = table_layers(spark, data_dir)
     out = batch.dedupe_tables({name: read_table(spark, data_dir, name)
                                   for name in ("order_items", "payments", "reviews_raw")}, layers)
     return out["order_items"]

@@ -1,21 +1,13 @@
 """Exact co-occurrence counts of item pairs across baskets.
 
-Listing every pair inside a basket costs the square of its size, so only
-baskets up to ``small_limit`` distinct items do that.  Pairs involving a
-larger basket are still counted exactly, without listing that basket's
-pairs:
-
-* a pair that also occurs in a small basket is found among the small
-  baskets' pairs, and the large baskets holding both items are counted by
-  joining those pairs to large-basket membership;
-* a pair held only by large baskets lies in the overlap of two of them, so
-  overlaps are found through shared items and only the pairs inside each
-  overlap are listed.  Every such pair is in two baskets and therefore in
-  the answer for any threshold of two or less; for higher thresholds its
-  count is still exact.
-
-Pairs seen in a single basket are never counted beyond it, which is why
-the result is restricted to ``min_count >= 2``.
+Listing every pair inside a basket costs the square of its size, so as few
+are listed as the answer allows:
+
+* items in fewer baskets than a pair must be in are left out first;
+* a pair in at least two baskets is in one other than the largest, so pairs
+  are listed for all the others and only looked up in the largest;
+* a basket is dealt out in blocks of items, so that a large one spreads over
+  many tasks.
 """
 
 from __future__ import annotations
@@ -23,59 +15,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Items of a basket that one task pairs with the rest of it, about.
+BLOCK_ITEMS = 256
 
-def _pairs_in_array(items):
-    """Array of (a, b) structs for every a < b of a sorted, distinct array."""
-    n = F.size(items)
-    return F.flatten(F.transform(
-        items,
-        lambda x, i: F.transform(F.slice(items, i + 2, F.greatest(n - i - 1, F.lit(0))),
-                                 lambda y: F.struct(x.alias("a"), y.alias("b")))))
 
+def _listed(members: DataFrame) -> DataFrame:
+    """All pairs ``a < b`` inside each basket."""
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / BLOCK_ITEMS).alias("blocks"))
+    dealt = members.join(sizes, "basket")
+    left = dealt.select("basket", F.col("item").alias("a"), F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+    right = dealt.select("basket", F.col("item").alias("b"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    return left.join(right, ["basket", "block"]).where("a < b").select("a", "b")
 
-def cooccurring_pairs(baskets: DataFrame, basket: str, item: str, min_count: int = 2,
-                      small_limit: int = 64) -> DataFrame:
+
+def cooccurring_pairs(baskets: DataFrame, basket: str, item: str, min_count: int = 2) -> DataFrame:
     """Pairs ``(a, b)`` with ``a < b`` held together by at least ``min_count``
     baskets, with ``baskets`` = that number.  Items compare by value; NULL
     items and rows without a basket are ignored."""
-    if min_count < 2:
-        raise ValueError("min_count must be at least 2")
     members = baskets.where(F.col(item).isNotNull() & F.col(basket).isNotNull()).select(
         F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
-    sizes = members.groupBy("basket").agg(F.count(F.lit(1)).alias("k"))
-    tagged = members.join(sizes, "basket")
-
-    small_sets = (tagged.where(F.col("k") <= small_limit).groupBy("basket")
-                  .agg(F.array_sort(F.collect_list("item")).alias("items")))
-    small_counts = (small_sets.select(F.inline(_pairs_in_array(F.col("items"))))
-                    .groupBy("a", "b").agg(F.count(F.lit(1)).alias("small_n")))
-
-    big = tagged.where(F.col("k") > small_limit).select("basket", "item")
-    # Large baskets holding both items of a pair already seen in a small basket.
-    with_a = small_counts.select("a", "b").join(
-        big.withColumnRenamed("item", "a"), "a")
-    big_of_small = (with_a.join(big.withColumnRenamed("item", "b"), ["basket", "b"])
-                    .groupBy("a", "b").agg(F.count(F.lit(1)).alias("big_n")))
-    # Pairs inside the overlap of two large baskets.
-    left = big.select(F.col("basket").alias("o1"), "item")
-    right = big.select(F.col("basket").alias("o2"), "item")
-    overlaps = left.join(right, "item").where(F.col("o1") < F.col("o2"))
-    ov_a = overlaps.select("o1", "o2", F.col("item").alias("a"))
-    ov_b = overlaps.select("o1", "o2", F.col("item").alias("b"))
-    overlap_pairs = ov_a.join(ov_b, ["o1", "o2"]).where(F.col("a") < F.col("b"))
-    big_only = (overlap_pairs.select("a", "b", F.explode(F.array("o1", "o2")).alias("basket"))
-                .groupBy("a", "b").agg(F.count_distinct("basket").alias("big_n2")))
-
-    # One grouped union instead of two full outer joins: a single shuffle.
-    zero = F.lit(0).cast("long")
-    parts = (small_counts.select("a", "b", F.col("small_n").cast("long").alias("small_n"),
-                                 zero.alias("big_n"), zero.alias("big_n2"))
-             .unionByName(big_of_small.select("a", "b", zero.alias("small_n"),
-                                              F.col("big_n").cast("long").alias("big_n"), zero.alias("big_n2")))
-             .unionByName(big_only.select("a", "b", zero.alias("small_n"), zero.alias("big_n"),
-                                          F.col("big_n2").cast("long").alias("big_n2"))))
-    combined = parts.groupBy("a", "b").agg(F.sum("small_n").alias("small_n"), F.max("big_n").alias("big_n"),
-                                           F.max("big_n2").alias("big_n2"))
-    total = F.col("small_n") + F.greatest(F.col("big_n"), F.col("big_n2"))
-    return (combined.select("a", "b", total.cast("long").alias("baskets"))
-            .where(F.col("baskets") >= min_count))
+    if min_count > 1:
+        frequent = members.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+        members = members.join(frequent.select("item"), "item", "left_semi")
+    one = F.lit(1).cast("long")
+    if min_count < 2:
+        counts = _listed(members).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+        return counts.where(F.col("baskets") >= min_count)
+
+    largest = members.groupBy("basket").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "basket").limit(1)
+    held = members.join(largest.select("basket"), "basket", "left_semi").select("item")
+    counts = (_listed(members.join(largest.select("basket"), "basket", "left_anti"))
+              .groupBy("a", "b").agg(F.count("*").alias("others")))
+    both = (counts.join(held.select(F.col("item").alias("a"), one.alias("has_a")), "a", "left")
+            .join(held.select(F.col("item").alias("b"), one.alias("has_b")), "b", "left"))
+    total = F.col("others") + F.coalesce(F.col("has_a") * F.col("has_b"), F.lit(0))
+    return both.select("a", "b", total.alias("baskets")).where(F.col("baskets") >= min_count)

@@ -26,8 +26,9 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str, bin_width: int
     group = F.to_json(F.struct(*[F.col(k) for k in keys]), {"ignoreNullFields": "false"})
     rows = (df.where(F.col(value).isNotNull())
             .select(*keys, group.alias(_GROUP), F.col(value).cast("long").alias("v"))
-            .withColumn("bin", F.floor(F.col("v") / F.lit(bin_width))))
-    bins = rows.groupBy(*keys, _GROUP, "bin").agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("bin", F.floor(F.col("v") / F.lit(bin_width)))
+            .groupBy(*keys, _GROUP, "bin", "v").agg(F.count(F.lit(1)).alias("c")))
+    bins = rows.groupBy(*keys, _GROUP, "bin").agg(F.sum("c").alias("c"))
     running = Window.partitionBy(_GROUP).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     bins = (bins.withColumn("cum", F.sum("c").over(running))
             .withColumn("n", F.sum("c").over(Window.partitionBy(_GROUP)))
@@ -40,8 +41,7 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str, bin_width: int
                .select(*keys, _GROUP, "n", "bin", "before", F.col("t.which").alias("which"),
                        F.col("t.rank").alias("rank")))
     wanted_bins = targets.select(_GROUP, "bin").distinct()
-    per_value = (rows.join(wanted_bins, [_GROUP, "bin"])
-                 .groupBy(_GROUP, "bin", "v").agg(F.count(F.lit(1)).alias("c")))
+    per_value = rows.join(wanted_bins, [_GROUP, "bin"]).select(_GROUP, "bin", "v", "c")
     within = Window.partitionBy(_GROUP, "bin").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     per_value = per_value.withColumn("cum_in_bin", F.sum("c").over(within))
     offset = F.col("rank") - F.col("before")

@@ -105,72 +105,43 @@ def orphan_keys(tables: Mapping[str, DataFrame],
         F.count_if(orphan).alias("orphan_keys"))
 
 
-def _row_text(df: DataFrame) -> Column:
-    """Exact text form of a whole row: JSON of all columns, NULLs kept,
-    timestamps as full-precision text."""
-    cols = [F.col(f.name).cast("string").alias(f.name)
-            if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else F.col(f.name)
-            for f in df.schema.fields]
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-
-
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULLs equal), rows repeating another
     row, and first-column values found in more than one row.
 
-    Each row contributes its exact text (for whole-row repeats) and its first
-    column (for repeated keys) to one stream grouped by (table, kind, value).
-    """
-    spark = next(iter(tables.values())).sparkSession
+    Rows are grouped by all columns and those groups by the first column, so
+    one scan gives both figures."""
     parts = []
     for name, df in tables.items():
-        first = df.columns[0]
-        parts.append(df.select(F.lit(name).alias("table_name"), F.lit("row").alias("kind"),
-                               _row_text(df).alias("value")))
-        parts.append(df.where(F.col(first).isNotNull()).select(
-            F.lit(name).alias("table_name"), F.lit("key").alias("kind"),
-            F.col(first).cast("string").alias("value")))
-    per_value = _union_all(parts).groupBy("table_name", "kind", "value").agg(
-        F.count(F.lit(1)).alias("n"))
-    seed = literal_frame(spark, [(name, "seed", None, 0) for name in tables],
-                         "table_name string, kind string, value string, n long")
-    is_row = F.col("kind") == "row"
-    merged = per_value.unionByName(seed).groupBy("table_name").agg(
-        F.coalesce(F.sum(F.when(is_row, F.col("n"))), F.lit(0)).cast("long").alias("row_count"),
-        F.count_if(is_row).alias("distinct_rows"),
-        F.count_if((F.col("kind") == "key") & (F.col("n") > 1)).alias("repeated_keys"))
-    return merged.select("table_name", "row_count", "distinct_rows",
-                         (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
-                         "repeated_keys")
-
-
-def null_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, NULLs, empty strings and distinct values.
-
-    All tables are unpivoted into one stream of (table, column, value as
-    text), grouped once by value and once by column; a zero-count seed row
-    per column keeps empty tables in the profile.  Casting to text is exact
-    for every raw column type, so distinct text means distinct value.
-    """
-    cells, seeds = [], []
+        columns = [F.col(c).alias(f"c{i}") for i, c in enumerate(df.columns)]
+        rows = df.groupBy(*columns).agg(F.count("*").alias("n"))
+        keys = rows.groupBy("c0").agg(F.sum("n").alias("n"), F.count("*").alias("distinct_rows"))
+        parts.append(keys.agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum("distinct_rows"), F.lit(0)).alias("distinct_rows"),
+            F.count_if((F.col("n") > 1) & F.col("c0").isNotNull()).alias("repeated_keys")))
+    return _union_all(parts).select("table_name", "row_count", "distinct_rows",
+                                    (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
+                                    "repeated_keys")
+
+
+def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, NULLs, empty strings and distinct values,
+    from one aggregation per table over the columns' own types."""
+    parts = []
     for name, df in tables.items():
-        text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-        cells.append(df.select(F.lit(name).alias("table_name"), F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                     F.lit(c in text_cols).alias("is_text"))
-            for c in df.columns])).alias("cell")).select("table_name", "cell.*"))
-        seeds += [(name, c, None, c in text_cols, 0) for c in df.columns]
-    per_value = (_union_all(cells).groupBy("table_name", "column_name", "value")
-                 .agg(F.count(F.lit(1)).alias("n"), F.max("is_text").alias("is_text")))
-    seed = literal_frame(spark, seeds, "table_name string, column_name string, value string, "
-                                       "is_text boolean, n long")
-    return per_value.unionByName(seed).groupBy("table_name", "column_name").agg(
-        F.sum("n").cast("long").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-        .cast("long").alias("null_count"),
-        F.coalesce(F.sum(F.when(F.col("is_text") & (F.col("value") == ""), F.col("n"))), F.lit(0))
-        .cast("long").alias("empty_count"),
-        F.count("value").alias("distinct_count"))
+        figures = []
+        for i, field in enumerate(df.schema.fields):
+            column = F.col(field.name)
+            is_empty = column == "" if isinstance(field.dataType, T.StringType) else F.lit(False)
+            figures += [F.count_if(column.isNull()).alias(f"nulls{i}"), F.count_if(is_empty).alias(f"empty{i}"),
+                        F.count_distinct(column).alias(f"distinct{i}")]
+        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col("row_count"),
+                                   F.col(f"nulls{i}").alias("null_count"), F.col(f"empty{i}").alias("empty_count"),
+                                   F.col(f"distinct{i}").alias("distinct_count")) for i, c in enumerate(df.columns)))
+        parts.append(df.agg(F.count("*").alias("row_count"), *figures)
+                     .select(F.lit(name).alias("table_name"), F.inline(cells)))
+    return _union_all(parts)
 
 
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:

@@ -26,9 +26,7 @@ def category_association_rules(items: DataFrame, products: DataFrame,
                .select("order_id", "category").distinct())
     per_category = baskets.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     total = baskets.where(F.col("order_id").isNotNull()).select("order_id").distinct().count()
-    pairs = cooccurring_pairs(baskets, "order_id", "category", min_count=max(min_support, 2))
-    if min_support < 2:
-        raise ValueError("min_support must be at least 2")
+    pairs = cooccurring_pairs(baskets, "order_id", "category", min_count=min_support)
     both_ways = (pairs.select(F.col("a").alias("antecedent"), F.col("b").alias("consequent"), "baskets")
                  .unionByName(pairs.select(F.col("b").alias("antecedent"),
                                            F.col("a").alias("consequent"), "baskets")))

@@ -149,9 +149,9 @@ def run_batch(spark: SparkSession, input_dir: str, layers: Layers,
     """Run the whole batch and return ``(table_name, row_count)`` of every
     published raw and staging table, read back from the layers.
 
-    Order: check all typed files and clean the reviews; stop with
-    :class:`BudgetExceeded` before publishing anything if a budget is
-    exceeded; publish raw tables, quarantine and reviews; rebuild staging;
+    Order: check all typed files and clean the reviews; if a budget
+    is exceeded, publish the rejected rows alone and stop with
+    :class:`BudgetExceeded`; publish raw tables, quarantine and reviews; rebuild staging;
     publish the eleven reports to the mart.
     """
     budgets = {**default_budgets(), **(budgets or {})}
@@ -160,13 +160,15 @@ def run_batch(spark: SparkSession, input_dir: str, layers: Layers,
     over = [f.spec.name for f in files if f.rows_rejected > budgets[f.spec.name]]
     if _dropped(cleaning) > budgets["reviews"]:
         over.append("reviews")
+    quarantine = all_rejects(files).select(*REJECT_COLUMNS)
     if over:
+        layers.publish(quarantine, "raw", QUARANTINE)
         raise BudgetExceeded(f"rejected rows exceed the budget for: {', '.join(over)}")
 
     raw_tables = {f.spec.name: f.loaded() for f in files}
     raw_tables["reviews"] = cleaned
     raw_tables["review_cleaning_counts"] = cleaning
-    raw_tables[QUARANTINE] = all_rejects(files).select(*REJECT_COLUMNS)
+    raw_tables[QUARANTINE] = quarantine
     publish_all(layers, "raw", raw_tables)
 
     publish_all(layers, "staging", {

@@ -56,20 +56,29 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best
 
 
-def _means(assigned: DataFrame, k: int) -> list[list[float]] | None:
-    rows = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in RFM]).collect()
-    if len(rows) < k:
-        return None
-    by_segment = {r["segment"]: [r[c] for c in RFM] for r in rows}
-    return [by_segment[i] for i in range(k)]
+def _step(features: DataFrame, centers: list[list[float]], before: list[list[float]] | None) -> tuple[dict, int]:
+    """One pass over all people: size, sums and squared distance of each
+    center's segment, and how many people are in another one than before."""
+    rows = features.withColumn("segment", _nearest(centers))
+    moved = F.count_if(F.col("segment") != _nearest(before)) if before else F.count("*")
+    distance = F.lit(0.0)
+    for c in RFM:
+        mean = F.element_at(F.array(*(F.lit(center[RFM.index(c)]) for center in centers)), F.col("segment") + 1)
+        distance = distance + F.pow(F.col(c) - mean, 2)
+    found = (rows.withColumn("distance", distance).groupBy("segment")
+             .agg(*(F.avg(c).alias(c) for c in RFM), F.sum("distance").alias("cost"), moved.alias("moved"),
+                  F.max_by(F.array(*RFM), "distance").alias("farthest"), F.max("distance").alias("reach")).collect())
+    return {row["segment"]: row for row in found}, sum(row["moved"] for row in found)
 
 
-def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_polish: int = 50) -> DataFrame:
+def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, start_passes: int = 100) -> DataFrame:
     """Split people into ``k`` non-empty segments (fewer when there are fewer
     distinct feature vectors) by k-means over standardised RFM.
 
-    MLlib fits the centers; Lloyd passes then continue until no person
-    changes segment, so every person ends nearest to its own segment's mean.
+    MLlib finds the first centers.  Each further pass moves them to the means
+    of their segments, until no person changes segment or the distances stop
+    falling; an empty segment is refilled with the person farthest from their
+    center.  Each pass is one job that returns ``k`` rows.
     """
     checkpoint_root(rfm.sparkSession)
     features = standardized_rfm(rfm).checkpoint(eager=True)
@@ -80,19 +89,21 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 7, max_polish: int
     if k == 1:
         return features.select("customer_key", F.lit(0).cast("int").alias("segment"))
     vectors = VectorAssembler(inputCols=list(RFM), outputCol="features").transform(features)
-    for attempt in range(5):
-        model = KMeans(k=k, seed=seed + attempt, maxIter=100, tol=0.0, initMode="k-means||").fit(vectors)
-        centers = [list(map(float, c)) for c in model.clusterCenters()]
-        assigned = features.withColumn("segment", _nearest(centers)).checkpoint(eager=True)
-        for _ in range(max_polish):
-            means = _means(assigned, k)
-            if means is None:
-                break
-            moved = assigned.withColumn("next", _nearest(means)).checkpoint(eager=True)
-            if moved.where(F.col("next") != F.col("segment")).limit(1).count() == 0:
-                return moved.select("customer_key", F.col("segment").cast("int").alias("segment"))
-            assigned = moved.drop("segment").withColumnRenamed("next", "segment")
-    raise RuntimeError("k-means did not reach a stable assignment with non-empty segments")
+    model = KMeans(k=k, seed=seed, maxIter=start_passes, tol=0.0, initMode="k-means||").fit(vectors)
+    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    centers += [[float("inf")] * len(RFM)] * (k - len(centers))
+    before, cost = None, float("inf")
+    while True:
+        segments, moved = _step(features, centers, before)
+        total = sum(row["cost"] for row in segments.values())
+        if len(segments) == k and (moved == 0 or total >= cost):
+            return features.select("customer_key", _nearest(centers).cast("int").alias("segment"))
+        before, cost = centers, total
+        centers = [[segments[i][c] for c in RFM] if i in segments else None for i in range(k)]
+        far = sorted(segments.values(), key=lambda row: -row["reach"])
+        for i in range(k):
+            if centers[i] is None:
+                centers[i] = list(far.pop(0)["farthest"])
 
 
 # Classifiers
@@ -172,6 +183,9 @@ def late_delivery_model(staged: DataFrame, items: DataFrame, products: DataFrame
                "sellers", "price_total", "freight_total", "weight_total"]
     feats = _with_fill(feats.withColumn("same_state", (F.col("seller_state") == F.col("state"))
                                         .cast("double")), numeric + ["same_state"])
+    # Every stage of the fit reads the features again.
+    checkpoint_root(feats.sparkSession)
+    feats = feats.checkpoint(eager=True)
     train, test = feats.where(~is_test_row()), feats.where(is_test_row())
     scored = _fit_and_score(train, test, ["state", "seller_state"], numeric + ["same_state"], "late",
                             learner=learner)
@@ -204,6 +218,9 @@ def low_score_model(reviews: DataFrame, staged: DataFrame, items: DataFrame, pro
     feats = rows.join(order_line_features(items, products, sellers), "order_id", "left")
     numeric = LOW_SCORE_NUMERIC
     feats = _with_fill(feats, numeric)
+    # Every stage of the fit reads the features again.
+    checkpoint_root(feats.sparkSession)
+    feats = feats.checkpoint(eager=True)
     train, test = feats.where(~is_test_row()), feats.where(is_test_row())
     scored = _fit_and_score(train, test, LOW_SCORE_CATEGORICAL, numeric, "low", learner=learner)
     return scored.select("review_id", "order_id", F.col("p").alias("p_low"))

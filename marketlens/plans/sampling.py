@@ -3,19 +3,10 @@ hitters with bounded memory, and a repeatable stratified sample."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.plans.reports import active_orders
-from marketlens.session import checkpoint_root
-
-_SUMMARY_SCHEMA = T.StructType([T.StructField("key", T.StringType()),
-                                T.StructField("n", T.LongType()),
-                                T.StructField("is_total", T.BooleanType())])
 
 
 def approx_customers_by_state(staged: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -26,60 +17,27 @@ def approx_customers_by_state(staged: DataFrame, relative_sd: float = 0.01) -> D
         F.count(F.lit(1)).alias("orders"))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-item summary with at most ``capacity`` counters.
+#: Values a frequency sketch tracks: its counts are off by some 0.02 percent of all rows at most.
+TRACKED_VALUES = 20_000
 
-    Each Arrow batch is counted exactly, merged into the running summary and
-    pruned by subtracting the (capacity+1)-th largest count, which keeps the
-    undercount of every key below (rows seen) / (capacity + 1).
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            keys = batch["key"].dropna()
-            seen += len(batch)
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(str), "n": counters.values.astype("int64"),
-                            "is_total": False})
-        total = pd.DataFrame({"key": [None], "n": [seen], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarise
 
+def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
+    """Values of ``column`` held by about ``share`` of all rows or more, with
+    estimated row counts, from one pass with Spark's frequency sketch.
 
-def frequent_values(df: DataFrame, column: str, share: float, capacity: int | None = None) -> DataFrame:
-    """Values of ``column`` held by at least ``share`` of all rows, with their
-    exact row counts.
-
-    A Misra-Gries summary of ``capacity`` counters per partition finds the
-    candidates in one pass; every value at the threshold survives it because
-    the merged undercount is below rows / (capacity + 1).  The summaries are
-    merged and filtered on the executors; only the candidates, at most about
-    ``1 / (share - 1/(capacity+1))`` of them, reach the driver, and they are
-    counted exactly in a second pass.
-    """
-    capacity = capacity or int(2 / share)
-    checkpoint_root(df.sparkSession)
-    # One summary per partition: at most capacity + 1 rows each, frozen so
-    # both passes below see the same summaries.
-    summaries = df.select(F.col(column).cast("string").alias("key")).mapInPandas(
-        _misra_gries(capacity), _SUMMARY_SCHEMA).checkpoint(eager=True)
-    total = summaries.where(F.col("is_total")).agg(F.sum("n")).first()[0] or 0
-    floor = share * total - total / (capacity + 1)
-    merged = (summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= F.lit(floor)))
-    candidates = [r["key"] for r in merged.collect()]
-    counted = (df.where(F.col(column).cast("string").isin(candidates))
-               .groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
-    return counted.where(F.col("rows") >= F.lit(share * total))
+    Values within a quarter below ``share`` may appear too, so none at the
+    threshold is missed."""
+    least = 0.75 * share
+    sketch = F.expr(f"approx_top_k(`{column}`, {int(1 / least) + 1}, {TRACKED_VALUES}) "
+                    f"FILTER (WHERE `{column}` IS NOT NULL)")
+    found = df.agg(F.count("*").alias("total"), sketch.alias("top"))
+    return (found.select("total", F.explode("top").alias("found")).where(F.col("found.count") >= least * F.col("total"))
+            .select(F.col("found.item").alias(column), F.col("found.count").alias("rows")))
 
 
 def approx_top_sellers(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``share`` of all order lines (repeated lines
-    counted), found with a bounded-memory summary."""
+    counted), found with a bounded-memory sketch."""
     return frequent_values(items, "seller_id", share).select(
         "seller_id", F.col("rows").alias("lines_estimate"))
 

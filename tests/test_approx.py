@@ -64,11 +64,10 @@ def test_approx_top_sellers_bounds(spark, data_root, folder):
         assert abs(est - counts[seller]) <= 0.001 * total
 
 
-def test_frequent_values_tiny_summary(spark):
-    # A hot key with a third of all rows survives even a two-counter summary.
+def test_frequent_values_finds_a_hot_key_among_many(spark):
     rows = [("hot",)] * 300 + [(f"k{i % 400}",) for i in range(600)]
     df = spark.createDataFrame(rows, "k string").repartition(4)
-    got = {r["k"]: r["rows"] for r in sampling.frequent_values(df, "k", 0.3, capacity=4).collect()}
+    got = {r["k"]: r["rows"] for r in sampling.frequent_values(df, "k", 0.3).collect()}
     assert got == {"hot": 300}
 
 

@@ -1,5 +1,5 @@
-"""Co-occurrence counts against a brute-force count, including baskets far
-above the pair-listing limit, and the basket jobs against SQL."""
+"""Co-occurrence counts against a brute-force count, with a basket far
+larger than the others, and the basket jobs against SQL."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 
 from marketlens import jobs
+from marketlens.operators import cooccurrence
 from marketlens.operators.cooccurrence import cooccurring_pairs
 from marketlens.plans import basket
 from tests.conftest import assert_matches_sql, assert_same_rows
@@ -27,10 +28,11 @@ def _brute(rows, min_count):
     return [(a, c, n) for (a, c), n in counts.items() if n >= min_count]
 
 
-@pytest.mark.parametrize("small_limit", [1, 2, 3, 64])
-@pytest.mark.parametrize("min_count", [2, 3])
-def test_pairs_match_brute_force(spark, small_limit, min_count):
-    rng = random.Random(small_limit * 10 + min_count)
+@pytest.mark.parametrize("block_items", [1, 3, 256])
+@pytest.mark.parametrize("min_count", [1, 2, 3])
+def test_pairs_match_brute_force(spark, monkeypatch, block_items, min_count):
+    monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", block_items)
+    rng = random.Random(block_items * 10 + min_count)
     rows = []
     for b in range(60):
         size = rng.choice([1, 2, 2, 3, 4, 6])
@@ -39,7 +41,7 @@ def test_pairs_match_brute_force(spark, small_limit, min_count):
     rows += [("hot", f"p{i % 15}") for i in range(len(rows) // 2)]
     rows += [("o1", None), rows[0]]
     df = spark.createDataFrame(rows, "basket string, item string")
-    got = cooccurring_pairs(df, "basket", "item", min_count=min_count, small_limit=small_limit)
+    got = cooccurring_pairs(df, "basket", "item", min_count=min_count)
     assert_same_rows([tuple(r) for r in got.collect()], _brute(rows, min_count))
 
 

@@ -10,6 +10,8 @@ import io
 import pytest
 
 from marketlens import jobs
+from marketlens.plans import staging
+from marketlens.sources.tables import read_table
 
 REPORTS = ["payment_mix", "repeat_purchase_rate", "active_customers_by_state", "peak_months",
            "top_categories", "monthly_growth", "delivery_time_by_state", "order_status_mix", "top_sellers",
@@ -58,7 +60,8 @@ def test_share_window_runs_over_grouped_rows(spark, sf001):
 
 
 def test_category_lookup_is_broadcast_on_its_size(spark, sf001):
-    text = plan_text(jobs.stage_products(spark, sf001), "simple")
+    text = plan_text(staging.stage_products(read_table(spark, sf001, "products"),
+                                            read_table(spark, sf001, "category_translation")), "simple")
     assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
 
 
