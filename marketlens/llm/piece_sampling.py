@@ -33,6 +33,9 @@ from sentencepiece import SentencePieceProcessor
 from marketlens.llm.words import slices, text_bytes
 
 SPACE = "▁"
+#: Text whose lattices are built at once: the more, the fewer units are met again.
+LATTICE_BYTES = 4 << 20
+
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -189,7 +192,7 @@ def encode_sampled(text: Column, key: Column, model: str, seed: int = 42, sharpn
         if not vocabulary:
             vocabulary.append(Vocabulary(model, sharpness))
         numbers, parts, start = keys.to_numpy().view(np.uint64), [], 0
-        for part in slices(texts):
+        for part in slices(texts, LATTICE_BYTES):
             parts.append(sample_pieces(part, numbers[start:start + len(part)], vocabulary[0]))
             start += len(part)
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))

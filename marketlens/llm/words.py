@@ -16,7 +16,7 @@ BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 #: Text handled at once by the vectorised functions, to bound their memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,4 +69,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, kind: pa.DataType) -> pa.Array:
     """``function`` over ``texts``, one slice at a time."""
     parts = [function(part) for part in slices(texts)]
-    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+    found = pa.concat_arrays(parts) if parts else pa.array([], kind)
+    # Arrow would keep the memory of the slices for later batches.
+    pa.default_memory_pool().release_unused()
+    return found
