@@ -28,13 +28,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlens.llm.words import in_parts
 from marketlens.session import work_folder
 
 SEQUENCE = 1024
 #: Sequences in a window: long enough to leave most documents whole.
 WINDOW_SEQUENCES = 64
 #: Distinct units whose tokens a task remembers.
-KNOWN_UNITS = 400_000
+KNOWN_UNITS = 150_000
 _BLOCK = 4096
 
 #: How byte-level BPE tokenizers of this kind split a text before they merge.
@@ -82,7 +83,7 @@ def tokenize(docs: DataFrame, tokenizer: str, doc_id: str, text: str, source: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units, part, row, sent = UnitTokenizer(tokenizer), TaskContext.get().partitionId(), 0, Counter()
         last = np.array([end], "<u4").tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, "text")):
             ids = [units.ids(text) + last for text in batch["text"].to_pylist()]
             lengths, before = [len(x) // 4 for x in ids], []
             for queue, length in zip(batch["queue"].to_pylist(), lengths):

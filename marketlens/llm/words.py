@@ -66,6 +66,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = end
 
 
+def in_parts(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch, cut by the size of the texts in ``column``."""
+    start = 0
+    for part in slices(batch[column]):
+        yield batch.slice(start, len(part))
+        start += len(part)
+
+
 def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, kind: pa.DataType) -> pa.Array:
     """``function`` over ``texts``, one slice at a time."""
     parts = [function(part) for part in slices(texts)]
