@@ -133,7 +133,8 @@ def line_report(text: Column, rules: LineRules = LineRules()) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         return in_slices(lambda part: report(part, rules), texts, REPORT)
 
-    return judge(text)
+    # Spark runs a deterministic function again for each later use of its result.
+    return judge.asNondeterministic()(text)
 
 
 def clean_documents(docs: DataFrame, text: str = "text", n_chars: str | None = None,

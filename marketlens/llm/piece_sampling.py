@@ -38,6 +38,7 @@ LATTICE_BYTES = 4 << 20
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_BEGINS_SHIFT = 42
 
 
 class Vocabulary:
@@ -50,10 +51,13 @@ class Vocabulary:
             model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         pieces = [model.id_to_piece(i).replace(SPACE, " ") for i in ids]
         hashes = np.zeros(len(ids), np.uint64)
+        # Marks the hashes of all beginnings of pieces, so that few spans are looked up.
+        self.begins = np.zeros(1 << (64 - _BEGINS_SHIFT), bool)
         for place in range(max(map(len, pieces))):
             there = np.fromiter((len(piece) > place for piece in pieces), bool, len(ids))
             codes = np.fromiter((ord(piece[place]) if len(piece) > place else 0 for piece in pieces), np.uint64, len(ids))
             hashes = np.where(there, hashes * _BASE + codes + np.uint64(1), hashes)
+            self.begins[hashes[there] >> np.uint64(_BEGINS_SHIFT)] = True
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids)[order]
         # Pieces set by hand, such as runs of spaces, have a score far below all ranks; they count as first.
@@ -89,6 +93,8 @@ def filter_forward(units: pa.Array, vocabulary: Vocabulary) -> Lattices:
         inside = rest[starts] >= length
         starts, hashes = starts[inside], hashes[inside]
         hashes = hashes * _BASE + codes[starts + length - 1] + np.uint64(1)
+        begins = vocabulary.begins[hashes >> np.uint64(_BEGINS_SHIFT)]
+        starts, hashes = starts[begins], hashes[begins]
         at = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
         hit = np.flatnonzero(vocabulary.hashes[at] == hashes)
         arcs_from.append(starts[hit])
@@ -197,7 +203,8 @@ def encode_sampled(text: Column, key: Column, model: str, seed: int = 42, sharpn
             start += len(part)
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return encode(text, F.xxhash64(F.lit(seed), key))
+    # Spark runs a deterministic function again for each later use of its result.
+    return encode.asNondeterministic()(text, F.xxhash64(F.lit(seed), key))
 
 
 def decode_pieces(ids: Column, model: str) -> Column:
