@@ -10,14 +10,10 @@ repeats nothing.  ``run_available`` processes what has landed and stops.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.operators.shares import with_share
 from marketlens.plans import staging
@@ -79,19 +75,19 @@ def clean_reviews_stream(raw: DataFrame, table_path: str, counts_path: str,
 # Running aggregates
 
 def _running(grouped: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    return (grouped.writeStream.outputMode("update")
+    """Writes all current values with each batch, so that readers need only
+    the latest one however long the stream has run."""
+    return (grouped.writeStream.outputMode("complete")
             .foreachBatch(_per_batch_writer(out_path))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def latest_per_key(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    """Current value of each key of a running aggregate: its row from the
-    latest batch that updated it."""
-    changes = spark.read.parquet(out_path)
-    window = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return (changes.withColumn("_rank", F.row_number().over(window))
-            .where(F.col("_rank") == 1).drop("_rank", BATCH))
+def current_values(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current value of each key of a running aggregate."""
+    written = spark.read.parquet(out_path)
+    latest = written.agg(F.max(BATCH)).first()[0]
+    return written.where(F.col(BATCH) == F.lit(latest)).drop(BATCH)
 
 
 def order_status_counts(orders: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -110,9 +106,8 @@ def payment_totals(payments: DataFrame, out_path: str, checkpoint: str) -> Strea
 
 def payment_mix_view(spark: SparkSession, out_path: str) -> DataFrame:
     """The payment mix of everything processed so far."""
-    current = latest_per_key(spark, out_path, ["payment_type"])
-    return with_share(current, "transactions").select("payment_type", "transactions",
-                                                      "total_value", "pct")
+    return with_share(current_values(spark, out_path), "transactions").select(
+        "payment_type", "transactions", "total_value", "pct")
 
 
 def seller_revenue(items: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -155,30 +150,20 @@ def daily_orders(orders: DataFrame, out_path: str, checkpoint: str,
 
 # Deduplication with state
 
-_PAIR_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_of_pair(order_column: str, columns: list[str]):
-    def first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield rows.loc[[rows[order_column].idxmin()], columns]
-    return first
-
-
 def dedup_reviews(raw: DataFrame, out_path: str, checkpoint: str,
                   order_column: str = "row_seq") -> StreamingQuery:
     """Pass each (review_id, order_id) pair through once: the first row in
     ``order_column`` order wins, later repeats are dropped.  Seen pairs are
-    kept, without expiry, in the checkpointed state store; for very many
-    pairs run the session with the RocksDB state store provider."""
-    columns = schemas.REVIEWS_RAW.names
-    out_schema = schemas.REVIEWS_RAW.struct()
-    deduped = raw.groupBy("review_id", "order_id").applyInPandasWithState(
-        _first_of_pair(order_column, columns), out_schema, _PAIR_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    return (deduped.writeStream.format("parquet").outputMode("append")
+    kept with their first row, without expiry, in the checkpointed state
+    store; for very many pairs run the session with the RocksDB state store
+    provider."""
+    # The time of a batch is the same for all its rows, also when it is replayed.
+    pairs = (raw.withColumn("_batch_time", F.current_timestamp())
+             .groupBy("review_id", "order_id")
+             .agg(F.min_by(F.struct(*schemas.REVIEWS_RAW.names), order_column).alias("first"),
+                  F.min("_batch_time").alias("first_seen"), F.max("_batch_time").alias("last_seen")))
+    return (pairs.where("first_seen = last_seen").select("first.*")
+            .writeStream.outputMode("update")
+            .foreachBatch(_per_batch_writer(out_path))
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(out_path))
+            .trigger(availableNow=True).start())

@@ -36,7 +36,7 @@ def test_ingest_and_status_counts_survive_restarts(spark, scratch):
             src = stream.read_stream(spark, landing, ORDERS.struct(), files_per_batch=1)
             stream.run_available(stream.order_status_counts(src, counts, ck2))
     assert sorted(r["order_id"] for r in spark.read.parquet(table).collect()) == ["o1", "o1", "o2", "o3"]
-    got = {r["order_status"]: r["orders"] for r in stream.latest_per_key(spark, counts, ["order_status"]).collect()}
+    got = {r["order_status"]: r["orders"] for r in stream.current_values(spark, counts).collect()}
     assert got == {"delivered": 2, None: 1, "canceled": 1}
 
 
@@ -67,7 +67,7 @@ def test_dedup_keeps_first_row_in_table_order(spark, scratch):
         _land(spark, landing, rows, schema)
         src = stream.read_stream(spark, landing, schema, files_per_batch=1)
         stream.run_available(stream.dedup_reviews(src, out, ck))
-    got = sorted(tuple(r) for r in spark.read.schema(schemas.REVIEWS_RAW.struct()).parquet(out).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(out).drop(stream.BATCH).collect())
     assert got == [("r1", "o1", "4", None, "a", "x", "y"), ("r1", "o9", "2", None, None, None, None),
                    ("r2", "o2", "3", None, None, None, None)]
 
