@@ -35,6 +35,8 @@ from marketlens.llm.words import slices, text_bytes
 SPACE = "▁"
 #: Text whose lattices are built at once: the more, the fewer units are met again.
 LATTICE_BYTES = 4 << 20
+#: Units filtered at once, in bytes; this bounds the memory that filtering takes.
+FILTER_BYTES = 1 << 18
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -82,6 +84,17 @@ class Lattices:
 
 
 def filter_forward(units: pa.Array, vocabulary: Vocabulary) -> Lattices:
+    """The lattices of all units, built a part at a time."""
+    built, nodes = [], 0
+    for part in slices(units, FILTER_BYTES) if len(units) else [units]:
+        found = _filter_part(part, vocabulary)
+        built.append((found.reach + (nodes << 32), (found.source + nodes).astype(np.int32),
+                      found.piece.astype(np.int32), found.last + nodes))
+        nodes += int(found.last.max(initial=-1)) + 1
+    return Lattices(*map(np.concatenate, zip(*built)))
+
+
+def _filter_part(units: pa.Array, vocabulary: Vocabulary) -> Lattices:
     """Sums the weights of all ways to each character, for all units at once."""
     sizes = pc.utf8_length(units.cast(pa.large_string())).to_numpy().astype(np.int64)
     codes = np.frombuffer(b"".join(units.to_pylist()).decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
