@@ -34,9 +34,11 @@ from marketlens.llm.words import slices, text_bytes
 
 SPACE = "▁"
 #: Text whose lattices are built at once: the more, the fewer units are met again.
-LATTICE_BYTES = 4 << 20
+LATTICE_BYTES = 2 << 20
 #: Units filtered at once, in bytes; this bounds the memory that filtering takes.
 FILTER_BYTES = 1 << 18
+#: Pieces decoded at once, about.
+DECODED_PIECES = 1 << 18
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -214,6 +216,8 @@ def encode_sampled(text: Column, key: Column, model: str, seed: int = 42, sharpn
         for part in slices(texts, LATTICE_BYTES):
             parts.append(sample_pieces(part, numbers[start:start + len(part)], vocabulary[0]))
             start += len(part)
+        # Arrow would keep the memory of the slices for later batches.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     # Spark runs a deterministic function again for each later use of its result.
@@ -232,11 +236,17 @@ def decode_pieces(ids: Column, model: str) -> Column:
                 b"" if processor.is_control(i) or processor.is_unknown(i) else
                 bytes([int(piece[3:5], 16)]) if processor.is_byte(i) else piece.replace(SPACE, " ").encode()
                 for i in range(processor.get_piece_size()) for piece in [processor.id_to_piece(i)]], pa.large_binary()))
-        bounds = rows.offsets.to_numpy()
-        pieces = spelled[0].take(rows.values.slice(bounds[0], bounds[-1] - bounds[0]))
-        data = pieces.buffers()[2]
-        at = np.frombuffer(pieces.buffers()[1], np.int64)[bounds - bounds[0]] if len(pieces) else 0 * bounds
-        whole = memoryview(data) if data is not None else b""
-        return pa.array([str(whole[a + 1:b], "utf-8") for a, b in zip(at.tolist(), at[1:].tolist())], pa.string())
+        bounds, texts, start = rows.offsets.to_numpy(), [], 0
+        while start < len(rows):
+            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + DECODED_PIECES, side="right")) - 1)
+            pieces = spelled[0].take(rows.values.slice(bounds[start], bounds[end] - bounds[start]))
+            at = np.frombuffer(pieces.buffers()[1], np.int64)[bounds[start:end + 1] - bounds[start]] if len(
+                pieces) else np.zeros(end - start + 1, np.int64)
+            whole = memoryview(pieces.buffers()[2] or b"")
+            texts.append(pa.array([str(whole[a + 1:b], "utf-8") for a, b in zip(at.tolist(), at[1:].tolist())],
+                                  pa.string()))
+            start = end
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return decode(ids)
