@@ -21,9 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters per hash and hashes per window: a passage of 79 characters is always noticed.
-K = 16
-WINDOW = 64
+from marketlens.llm.words import in_parts
+
+#: Characters per hash and hashes per window: a passage of 11 characters is always
+#: noticed, so half of a short text still counts as likeness.
+K = 8
+WINDOW = 4
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -144,7 +147,7 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Documents with the same id follow one another by text."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # (part, doc_id, characters, hashes) of the row before
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, "text")):
             found = []
             for part, borrowed, row_id, content in zip(*(column.to_pylist() for column in batch.columns)):
                 if borrowed and last is None:

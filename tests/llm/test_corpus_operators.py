@@ -290,6 +290,13 @@ def test_each_document_meets_the_next(docs, texts):
         assert (found[i].fingerprint == found[following].fingerprint) == (own == other)
 
 
+def test_half_of_a_short_text_is_noticed(spark):
+    rng = random.Random(6)
+    rows = [(n, prose(rng, 120)[:n]) for n in range(22, 160)]
+    found = winnowing.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("near_edited > 0").count() == len(rows)
+
+
 # Archive, pages and chat
 
 def test_archive_gives_every_record_back(spark, scratch):
