@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 
 #: Nodes seen less often than this are kept: their entropy says little.
 MIN_SEEN = 8
-#: Nodes on a smaller share of a host's pages are kept, which bounds the list per host.
-MIN_SHARE = 0.02
 #: Weight of content against presentation, and the importance below which a node is boilerplate.
 CONTENT_WEIGHT = 0.9
 LOW_IMPORTANCE = 0.2
@@ -129,36 +127,40 @@ def _host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^\w[\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def style_tree(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """One row per host and node: ``seen`` (pages and different texts in
-    them), ``share`` of the host's pages at most, and ``importance`` from 0
-    (always the same) to 1 (never the same twice)."""
+def page_nodes(pages: DataFrame) -> DataFrame:
+    """What each page (``host``, ``page``, ``html``) has at its nodes outside
+    the article: ``host``, ``page``, ``node``, ``kind`` (1 for inline markup, 2
+    for text) and ``value``, a hash."""
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {"host": [], "page": [], "node": [], "kind": [], "value": []}
-            for host, content in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                blocks = {(0, 0, 0)}  # stands for the page itself
+            for host, page, content in zip(*(column.to_pylist() for column in batch.columns)):
+                blocks = set()
                 for node, inline, text, _ in page_blocks(content or "", inside_main=False):
                     blocks.update(((node, 1, _hash(inline)), (node, 2, _hash(text))))
                 rows["host"] += [host] * len(blocks)
-                rows["page"] += [_hash(content or "")] * len(blocks)
+                rows["page"] += [page] * len(blocks)
                 for name, values in zip(("node", "kind", "value"), zip(*blocks)):
                     rows[name] += values
             yield pa.RecordBatch.from_pydict(rows, pa.schema([
                 ("host", pa.string()), *((name, pa.int64()) for name in ("page", "node", "kind", "value"))]))
 
-    found = pages.select(_host(F.col(f"`{url}`")).alias("host"), F.col(f"`{page}`").alias("html")).mapInArrow(
+    return pages.select("host", "page", "html").mapInArrow(
         nodes, "host string, page long, node long, kind long, value long")
-    counts = (found.distinct().groupBy("host", "node", "kind", "value").agg(F.count("*").alias("n")))
+
+
+def style_tree(nodes: DataFrame) -> DataFrame:
+    """One row per host and node: ``seen`` (pages and different texts in
+    them) and ``importance`` from 0 (always the same) to 1 (never the same
+    twice)."""
+    counts = (nodes.distinct().groupBy("host", "node", "kind", "value").agg(F.count("*").alias("n")))
     # Entropy in units of the most that so many observations can have.
     spread = counts.groupBy("host", "node", "kind").agg(
         F.sum("n").alias("seen"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
     entropy = F.when(F.col("seen") > 1, 1 - F.col("repeats") / (F.col("seen") * F.log("seen"))).otherwise(1.0)
     weight = F.when(F.col("kind") == 2, CONTENT_WEIGHT).otherwise(1 - CONTENT_WEIGHT)
-    hosts = spread.where("kind = 0").select("host", F.col("seen").alias("pages"))
-    return (spread.where("kind > 0").withColumn("part", entropy * weight).groupBy("host", "node")
-            .agg(F.max("seen").alias("seen"), F.sum("part").alias("importance"))
-            .join(hosts, "host").withColumn("share", F.col("seen") / F.col("pages")).drop("pages"))
+    return (spread.withColumn("part", entropy * weight).groupBy("host", "node")
+            .agg(F.max("seen").alias("seen"), F.sum("part").alias("importance")))
 
 
 def _main_text(page: str | None, low: frozenset[int]) -> str:
@@ -174,16 +176,19 @@ def _main_text(page: str | None, low: frozenset[int]) -> str:
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """One row per page: ``page_id``, ``url`` and ``text``, the blocks of the
     article in page order, one per line."""
-    low = (style_tree(pages, url, page)
-           .where((F.col("importance") < LOW_IMPORTANCE) & (F.col("seen") >= MIN_SEEN) & (F.col("share") >= MIN_SHARE))
-           .groupBy("host").agg(F.collect_list("node").alias("low")))
+    sited = pages.select(F.col(f"`{page_id}`").alias("page_id"), F.col(f"`{url}`").alias("url"),
+                         F.col(f"`{page}`").alias("html"), _host(F.col(f"`{url}`")).alias("host"),
+                         F.xxhash64(F.col(f"`{page}`")).alias("page"))
+    nodes = page_nodes(sited)
+    boilerplate = (style_tree(nodes).where((F.col("importance") < LOW_IMPORTANCE) & (F.col("seen") >= MIN_SEEN))
+                   .select("host", "node"))
+    # A page gets those of its own nodes only, however many its host has.
+    low = (nodes.where("kind = 2").select("host", "page", "node").distinct().join(boilerplate, ["host", "node"])
+           .groupBy("host", "page").agg(F.collect_list("node").alias("low")))
 
     @F.arrow_udf("string")
     def text(contents: pa.Array, nodes: pa.Array) -> pa.Array:
-        known: dict[tuple, frozenset[int]] = {}
-        sets = (known.setdefault(tuple(row or ()), frozenset(row or ())) for row in nodes.to_pylist())
-        return pa.array([_main_text(content, low) for content, low in zip(contents.to_pylist(), sets)], pa.string())
+        return pa.array([_main_text(content, frozenset(low or ()))
+                         for content, low in zip(contents.to_pylist(), nodes.to_pylist())], pa.string())
 
-    return (pages.select(F.col(f"`{page_id}`").alias("page_id"), F.col(f"`{url}`").alias("url"),
-                         F.col(f"`{page}`").alias("html"), _host(F.col(f"`{url}`")).alias("host"))
-            .join(low, "host", "left").select("page_id", "url", text("html", "low").alias("text")))
+    return sited.join(low, ["host", "page"], "left").select("page_id", "url", text("html", "low").alias("text"))

@@ -328,6 +328,14 @@ def test_text_that_a_site_repeats_is_dropped(spark):
     assert found[91] == "Same & always\nTitle 1\nOne two 1 xy\na1\nb"
 
 
+def test_text_on_few_pages_of_a_large_site_is_dropped(spark):
+    notice = "<div class=extra><p>Odd</p></div></body>"
+    rows = [(i, f"http://h.x/{i}", PAGE.format(i).replace("</body>", notice if i < 12 else "</body>")) for i in range(800)]
+    found = {r.page_id: r.text for r in site_style.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\nOne two {i} xy\na{i}\nb" for i in range(800)}
+
+
 def test_forged_turns_stay_text(spark):
     # Made-up turns that hold control strings and backslashes.
     rows = [(1, 0, "user", "a\\<|turn|>x\\\\<|<|says|>$1\\"), (1, 1, "assistant", "<|end|>\\"), (1, 2, "assi<|end|>", None),
