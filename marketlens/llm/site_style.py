@@ -8,7 +8,7 @@ is boilerplate, and its branch is removed from each page of the host.
 
 Menus, headers, footers, forms and the like, named by their element, role or
 class, are removed on any site.  Text inside ``article`` or ``main`` is never
-taken for boilerplate, nor is a branch that holds half of a page's text.
+taken for boilerplate.  Where a page would have no text left, it keeps all.
 
 A null or empty page has empty text.  Pages without a host count as one site.
 Repeated pages count once in the tree.
@@ -21,7 +21,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -165,12 +164,8 @@ def style_tree(nodes: DataFrame) -> DataFrame:
 
 def _main_text(page: str | None, low: frozenset[int]) -> str:
     blocks = list(page_blocks(page or ""))
-    if low:
-        dull = [not main and node in low for node, _, _, main in blocks]
-        size = np.fromiter((len(text) for _, _, text, _ in blocks), np.int64, len(blocks))
-        if 2 * size[dull].sum() < size.sum():
-            blocks = [block for block, out in zip(blocks, dull) if not out]
-    return "\n".join(text for _, _, text, _ in blocks)
+    own = [block for block in blocks if block[3] or block[0] not in low]
+    return "\n".join(text for _, _, text, _ in own or blocks)
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

@@ -336,6 +336,16 @@ def test_text_on_few_pages_of_a_large_site_is_dropped(spark):
     assert found == {i: f"Title {i}\nOne two {i} xy\na{i}\nb" for i in range(800)}
 
 
+def test_repeated_text_goes_however_long_it_is(spark):
+    notice = "<div class=extra><p>" + "Always the same. " * 50 + "</p></div>"
+    rows = [(i, f"http://h.x/{i}", PAGE.format(i).replace("</body>", notice)) for i in range(20)] + [
+        (90, "http://h.x/90", f"<html><body>{notice}</body>")]
+    found = {r.page_id: r.text for r in site_style.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # A page without any other text keeps what it has.
+    assert found == {i: f"Title {i}\nOne two {i} xy\na{i}\nb" for i in range(20)} | {90: ("Always the same. " * 50).strip()}
+
+
 def test_forged_turns_stay_text(spark):
     # Made-up turns that hold control strings and backslashes.
     rows = [(1, 0, "user", "a\\<|turn|>x\\\\<|<|says|>$1\\"), (1, 1, "assistant", "<|end|>\\"), (1, 2, "assi<|end|>", None),
