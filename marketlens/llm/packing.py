@@ -48,19 +48,22 @@ class UnitTokenizer(dict[str, bytes]):
 
     A unit is a space with what follows up to the next one.  Unless white
     space stands before that space, no token reaches over it, so a text's
-    tokens are those of its units, and only units that are new need work."""
+    tokens are those of its units, and only units that are new need work.
+
+    Where a text holds the string of a token that the file adds to its
+    vocabulary, such as an end mark, that token has its own id."""
 
     def __init__(self, path: str) -> None:
         super().__init__()
-        tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
         # Byte-level files spell bytes that don't print as characters from 256 on.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         spelled = {chr(byte): byte for byte in plain} | {
             chr(256 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(plain)))}
-        special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+        self.added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
         ranks = {bytes(spelled[char] for char in token): rank for token, rank in tokenizer.get_vocab().items()
-                 if token not in special}
-        # Applies merges in the order of their ids, and takes the strings of special tokens for ordinary text.
+                 if token not in self.added}
+        # Applies merges in the order of their ids, and knows no added tokens.
         self.encode = tiktoken.Encoding("units", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, unit: str) -> bytes:
@@ -68,6 +71,8 @@ class UnitTokenizer(dict[str, bytes]):
         return ids
 
     def ids(self, text: str | None) -> bytes:
+        if text and any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) > KNOWN_UNITS:
             self.clear()
         first, *rest = (text or "").split(" ")

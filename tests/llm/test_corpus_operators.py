@@ -218,7 +218,6 @@ def test_shortened_documents_keep_their_columns(docs):
 def test_packing_keeps_every_token_and_the_mixture(docs, texts):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = defaultdict(list)
     for row in packing.pack(docs, path, length=64, window_sequences=4).collect():
         assert zlib.crc32(row.ids) == row.ids_crc32 and len(row.ids) == 4 * row.length
@@ -242,11 +241,11 @@ def test_packing_keeps_every_token_and_the_mixture(docs, texts):
 
 
 @pytest.mark.parametrize("text", ["a  b", " x", "x ", "\n\n  a", "it's  we'll", "<|endoftext|> a", "", "à la", "a\x1c b",
+                                  "a <|endoftext|><|endoftext|>  b",
                                   "　 a", "a \n b", "\xa0 \xa0x"])
 def test_units_give_the_tokens_of_the_whole_text(text):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     assert np.frombuffer(packing.UnitTokenizer(path).ids(text), "<u4").tolist() == tokenizer.encode(
         text, add_special_tokens=False).ids
 
