@@ -20,7 +20,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that read like those labelled good."""
-    return importance.select_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    # The rules may have left no bad documents to learn from, so it learns from all.
+    return importance.select_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"),
+                                     corpus=spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,15 +112,20 @@ def kth_largest(keys: DataFrame, k: int) -> int | None:
 
 
 def resample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-             share: float | None = None, seed: int = 42) -> DataFrame:
+             share: float | None = None, seed: int = 42, corpus: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``log_weight``,
     ``key`` (the weight with its noise) and ``selected``.
 
     ``labels`` has the columns ``doc_id`` and ``quality`` (1 for good).  The
     share of documents to draw is ``share``, or that of good ones among the
-    labelled documents of ``docs``; without any, all are drawn."""
+    labelled documents of ``docs``; without any, all are drawn.
+
+    Where ``docs`` is what an earlier selection left of a ``corpus``, the
+    models are fitted on that, and the share is that of documents in ``docs``
+    that weigh as much as good ones do among all labelled documents."""
     checkpoint_root(docs.sparkSession)
-    ids = docs.select(F.col(f"`{doc_id}`").alias("id")).distinct()
+    fitted, measured = docs if corpus is None else corpus, share is None
+    ids = fitted.select(F.col(f"`{doc_id}`").alias("id")).distinct()
     judged = (labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("id"))
               .agg((F.min("quality") == 1).alias("good")).join(ids, "id", "left_semi").checkpoint(eager=True))
     n_labelled, n_good = judged.agg(F.count("*"), F.count_if("good")).first()
@@ -129,7 +134,7 @@ def resample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
         rate = n_good / n_labelled if n_labelled else 1.0
         share = min(1.0, rate + 2 * (rate * (1 - rate) / max(n_labelled, 1)) ** 0.5)
     sample = judged.where("good").orderBy(F.xxhash64("id"), "id").limit(TARGET_ROWS)
-    ratios = log_ratios(docs, sample, doc_id, text) if n_good else np.zeros(BUCKETS)
+    ratios = log_ratios(fitted, sample, doc_id, text) if n_good else np.zeros(BUCKETS)
 
     column, row = F.col(f"`{text}`"), F.col(f"`{doc_id}`")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row, column), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
@@ -139,15 +144,21 @@ def resample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
               .checkpoint(eager=True))
     # Rank by whole millionths of the key, so that the last place has an exact number.
     ranked = scored.withColumn("order", F.round(F.col("key") * 1e6).cast("long"))
-    last = kth_largest(ranked.select(F.col("order").alias("key")), max(1, round(share * scored.count())))
+    drawn = round(share * scored.count())
+    if corpus is not None and measured and share < 1:
+        weights = (corpus.select(row.alias("id"), column.alias("text")).join(judged, "id", "left_semi")
+                   .select(F.round(log_weight(F.col("text"), ratios) * 1e6).cast("long").alias("key")).checkpoint(eager=True))
+        cut = kth_largest(weights, max(1, round(share * weights.count())))
+        drawn = scored.where(F.round(F.col("log_weight") * 1e6).cast("long") >= cut).count()
+    last = kth_largest(ranked.select(F.col("order").alias("key")), max(1, drawn))
     return ranked.withColumn("selected", F.col("order") >= F.lit(last)).drop("order")
 
 
 def select_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   share: float | None = None, seed: int = 42) -> DataFrame:
+                   share: float | None = None, seed: int = 42, corpus: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` that resampling selects, in their own columns."""
     names = docs.columns
-    chosen = (resample(docs, labels, doc_id, text, share, seed).where("selected")
+    chosen = (resample(docs, labels, doc_id, text, share, seed, corpus).where("selected")
               .select(F.xxhash64("doc_id", "text_hash").alias("__row")).distinct())
     row = F.xxhash64(F.col(f"`{doc_id}`"), F.xxhash64(F.col(f"`{text}`")))
     return (docs.withColumn("__row", row).join(chosen, "__row", "left_semi")

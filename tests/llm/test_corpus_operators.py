@@ -104,6 +104,20 @@ def test_held_out_junk_is_left_out(spark):
     assert importance.select_quality(docs, labels).columns == ["doc_id", "text"]
 
 
+def test_junk_is_left_out_when_all_labelled_junk_is_gone(spark):
+    rng = random.Random(2)
+    rows = [(i, prose(rng, 60) if i % 5 else " ".join(w + "###" for w in prose(rng, 60).split())) for i in range(2000)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(1000)], "doc_id long, quality int")
+    docs = corpus.where("doc_id >= 1000 or doc_id % 5 > 0")
+    chosen = {r.doc_id for r in importance.select_quality(docs, labels, corpus=corpus).collect()}
+    assert {i for i in range(2000) if i % 5} <= chosen
+    assert sum(i % 5 == 0 for i in chosen) <= 0.2 * 200
+    # Where no junk is left at all, every document stays.
+    clean = corpus.where("doc_id % 5 > 0")
+    assert importance.select_quality(clean, labels, corpus=corpus).count() == 1600
+
+
 @pytest.mark.parametrize("k", [1, 3, 4, 50, 99, 100, 101])
 def test_kth_largest(spark, k):
     rng = random.Random(k)
