@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import importance, line_cleaning, packing, piece_sampling, repeats, simhash, site_style
-from marketlens.llm import web_archive, winnowing
+from marketlens.llm import chunk_recipes, importance, line_cleaning, packing, piece_sampling, repeats, simhash
+from marketlens.llm import site_style, target_sample, web_archive, winnowing
 from marketlens.session import work_folder
 
 
@@ -85,3 +85,16 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, next to those of an edited copy and of the
     next document."""
     return winnowing.compare_with_next(_read(spark, folder, "documents"))
+
+
+def target_sample_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and rank of each document when five in a hundred are
+    drawn to resemble the texts of ``benchmark``."""
+    drawn = target_sample.draw_like_target(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts, and whether it is the one that stays."""
+    groups = chunk_recipes.equal_text_groups(_read(spark, folder, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
