@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (audits, basket, batch, customers, delivery, geo, models, reports,
                               reviews, sales, sampling, staging)
+from marketlens.session import checkpoint_root
 from marketlens.sources import review_csv, schemas
 from marketlens.sources.layers import table_layers
 from marketlens.sources.tables import read_table
@@ -455,7 +456,9 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier export, and read it back with the reviews schema."""
     path = f"{table_layers(spark, data_dir).root}/exports/reviews"
     review_csv.write_csv(_clean_reviews(spark, data_dir), path)
-    return review_csv.read_typed_csv(spark, path, schemas.REVIEWS)
+    checkpoint_root(spark)
+    # The next export replaces the folder; rows returned by this one last.
+    return review_csv.read_typed_csv(spark, path, schemas.REVIEWS).checkpoint(eager=True)
 
 
 def dedupe_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
