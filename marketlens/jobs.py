@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import (audits, basket, batch, customers, delivery, geo, models, reports,
-                              reviews, sales, sampling, staging)
+from marketlens.plans import (audits, backlog, basket, batch, customers, delivery, geo, histories, models, nearest,
+                              recommend, reports, reviews, sales, sampling, sellers, staging, star, takings,
+                              themes)
 from marketlens.session import checkpoint_root
 from marketlens.sources import review_csv, schemas
 from marketlens.sources.layers import table_layers
@@ -497,3 +498,62 @@ def low_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend forecast of distinct orders for the next three months."""
     return models.monthly_order_forecast(_staged_orders(spark, data_dir))
+
+
+# Mart, histories and recommendations
+
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the mart's star schema; return the facts, one row per order line."""
+    return star.publish_star(table_layers(spark, data_dir), read_table(spark, data_dir, "order_items"),
+                             _staged_orders(spark, data_dir), _staged_products(spark, data_dir),
+                             read_table(spark, data_dir, "sellers"))
+
+
+def order_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders waiting for approval, dispatch and delivery on every calendar day."""
+    return backlog.order_backlog_by_day(read_table(spark, data_dir, "shop_orders"))
+
+
+def allocate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line's part of the money paid for its order, in whole cents."""
+    return takings.allocate_payments(read_table(spark, data_dir, "order_items"), read_table(spark, data_dir, "payments"))
+
+
+def nearest_seller_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest seller of each category for each customer area, against the distance goods travel."""
+    return nearest.nearest_seller_by_category(
+        read_table(spark, data_dir, "order_items"), read_table(spark, data_dir, "shop_orders"),
+        read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "sellers"),
+        _staged_products(spark, data_dir), read_table(spark, data_dir, "geolocation"))
+
+
+def customer_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city and state each person ordered from, with the time it held."""
+    return histories.customer_location_history(_staged_orders(spark, data_dir))
+
+
+def next_purchase_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories returning customers buy after each category."""
+    return histories.next_purchase_categories(read_table(spark, data_dir, "order_items"),
+                                              _staged_products(spark, data_dir), _staged_orders(spark, data_dir))
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon people buy again after a first delivery that was late or on time."""
+    return histories.repurchase_curve(_staged_orders(spark, data_dir))
+
+
+def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with its seller's orders, deliveries and reviews known just before it."""
+    return sellers.seller_track_record(read_table(spark, data_dir, "order_items"),
+                                       read_table(spark, data_dir, "shop_orders"), _clean_reviews(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each person, learned from all orders but their latest."""
+    return recommend.product_recommendations(read_table(spark, data_dir, "order_items"), _staged_orders(spark, data_dir))
+
+
+def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What review comments speak of, and how satisfied those who speak of it are."""
+    return themes.review_themes(read_table(spark, data_dir, "reviews_raw"))
