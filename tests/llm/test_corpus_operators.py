@@ -336,7 +336,7 @@ def test_text_that_a_site_repeats_is_dropped(spark):
     rows = [(i, f"http://h.x/{i}", PAGE.format(i)) for i in range(20)] + [(90, None, None), (91, "http://y/", PAGE.format(1))]
     found = {r.page_id: r.text for r in site_style.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[7] == "Title 7\nOne two 7 xy\na7\nb" and found[90] == ""
+    assert found[7] == "Title 7\nOne two 7 xy\na7" and found[90] == ""
     # One page says nothing about what its site repeats.
     assert found[91] == "Same & always\nTitle 1\nOne two 1 xy\na1\nb"
 
@@ -346,7 +346,7 @@ def test_text_on_few_pages_of_a_large_site_is_dropped(spark):
     rows = [(i, f"http://h.x/{i}", PAGE.format(i).replace("</body>", notice if i < 12 else "</body>")) for i in range(800)]
     found = {r.page_id: r.text for r in site_style.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {i: f"Title {i}\nOne two {i} xy\na{i}\nb" for i in range(800)}
+    assert found == {i: f"Title {i}\nOne two {i} xy\na{i}" for i in range(800)}
 
 
 def test_repeated_text_goes_however_long_it_is(spark):
@@ -356,7 +356,42 @@ def test_repeated_text_goes_however_long_it_is(spark):
     found = {r.page_id: r.text for r in site_style.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     # A page without any other text keeps what it has.
-    assert found == {i: f"Title {i}\nOne two {i} xy\na{i}\nb" for i in range(20)} | {90: ("Always the same. " * 50).strip()}
+    assert found == {i: f"Title {i}\nOne two {i} xy\na{i}" for i in range(20)} | {90: ("Always the same. " * 50).strip()}
+
+
+def main_text(spark, pages):
+    rows = [(i, f"http://h.x/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in site_style.extract_main_text(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_names_are_hints_and_no_article_is_lost_to_them(spark):
+    text = "An article of some length. " * 5
+    body, menu = f"<h1>Head</h1><p>{text}</p>", "<ul class=main-menu><li>Home</ul>"
+    kept = f"Head\n{text.strip()}"
+    assert main_text(spark, [
+        f"{menu}<div class='content has-sidebar'>{body}</div>", f"<body><form id=aspnet>{menu}{body}</form>",
+        f"<article><p class=share-price>Shares fell.</p>{body}</article>", f"<div class=sidebar>{body}</div>",
+        f"<article><p>Short.</p></article><div class=cookie-notice>{body}</div><form>{body}</form>",
+        f"{body}<div id=comments><p>First!</p></div><div class=ad-slot>Buy</div>"]) == [
+        kept, kept, "Shares fell.\n" + kept, kept, "Short.", kept]
+
+
+def test_repeated_notices_go_from_between_the_paragraphs(spark):
+    def page(i, wrap):
+        paragraphs = "".join(f"<p>Paragraph {i} {k}</p>" for k in range(1 + i % 4))
+        return f"<{wrap}><p>Read us daily</p>{paragraphs}<p>Call now</p><h3>Terms</h3></{wrap}>"
+
+    for wrap in ("div", "article"):
+        assert main_text(spark, [page(i, wrap) for i in range(12)]) == [
+            "\n".join(f"Paragraph {i} {k}" for k in range(1 + i % 4)) for i in range(12)]
+
+
+def test_the_tree_holds_the_articles(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    nodes = site_style.page_nodes(pages.select(F.lit("h").alias("host"), F.col("page_id").alias("page"), "html"))
+    assert nodes.select("page").distinct().count() == pages.count()
+    assert site_style.style_tree(nodes).where("importance > 0.8 and seen > 100").count() > 10
 
 
 def test_forged_turns_stay_text(spark):
