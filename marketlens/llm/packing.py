@@ -1,9 +1,11 @@
 """Packing documents into training sequences with a controlled mixture.
 
-Each source is a queue of tokens.  In every round (a window of some
-sequences) a queue may send its share of the window; the fraction of a token
-that it could not send is its deficit and is carried to the next round.  After
-w rounds a queue has therefore sent floor(w * share * window) tokens, so every
+Each source is a queue of documents.  In every round (a window of some
+sequences) a queue is credited with its share of the window, and sends its next
+document once its credit covers it; what it can't use yet is its deficit and is
+carried to the next round.  So documents stay whole however rare their source
+is, but for very long ones, which are sent in packets.  A packet that ends t
+tokens into its queue leaves in the round that brings the credit to t, so every
 task can tell the window of any document from the queue's totals alone, and
 deficits carry over windows and tasks without passing anything along.
 
@@ -34,6 +36,8 @@ from marketlens.session import work_folder
 SEQUENCE = 1024
 #: Sequences in a window: long enough to leave most documents whole.
 WINDOW_SEQUENCES = 64
+#: The largest packet, as a part of a window.
+PACKETS = 8
 #: Distinct units whose tokens a task remembers.
 KNOWN_UNITS = 150_000
 _BLOCK = 4096
@@ -105,17 +109,26 @@ def tokenize(docs: DataFrame, tokenizer: str, doc_id: str, text: str, source: st
         encode, "part long, row long, doc_id long, queue string, doc_tokens long, before long, ids binary")
 
 
-def _shares(totals: DataFrame, targets: dict[str, float] | None) -> DataFrame:
-    """Each queue's share of a window: its target, or for queues without one
-    their part of all tokens, scaled to what the targets leave."""
-    whole = F.sum("total").over(Window.partitionBy())
-    natural = F.col("total") / whole
-    if not targets:
-        return totals.withColumn("share", natural)
-    named = F.create_map(*(F.lit(value) for pair in targets.items() for value in pair))[F.col("queue")]
-    rest = F.sum(F.when(named.isNull(), F.col("total"))).over(Window.partitionBy())
-    left = max(0.0, 1 - sum(targets.values())) or 1.0
-    return totals.withColumn("share", F.coalesce(named.cast("double"), F.col("total") / rest * left))
+def _quanta(totals: DataFrame, targets: dict[str, float] | None, window: int) -> DataFrame:
+    """What each queue is credited with in a round (``quantum``), and the
+    round in which that begins (``delay``).
+
+    Queues without a target share what the targets leave, by their number of
+    tokens; if nothing is left, they begin when the others have ended."""
+    targets = targets or {}
+    named = F.lit(None).cast("double")
+    if targets:
+        named = F.create_map(*(F.lit(value) for pair in targets.items() for value in pair))[F.col("queue")].cast("double")
+    left = max(0.0, 1 - sum(targets.values()))
+    everyone = Window.partitionBy()  # one row per queue
+    total, unnamed = F.col("total"), F.when(named.isNull(), F.col("total"))
+    share = F.coalesce(named / max(1.0, sum(targets.values())), total / F.sum(unnamed).over(everyone) * left)
+    waits = F.col("share") <= 0
+    return (totals.withColumn("share", share)
+            .withColumn("quantum", F.when(waits, total / F.sum(F.when(waits, total)).over(everyone)).otherwise(F.col("share")) * window)
+            .withColumn("delay", F.when(waits, F.coalesce(F.max(F.when(~waits, F.ceil(total / F.col("quantum")))).over(everyone),
+                                                          F.lit(0))).otherwise(0))
+            .select("queue", "quantum", "delay"))
 
 
 def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", source: str = "source",
@@ -126,8 +139,8 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     ``ids`` (little-endian, four bytes each).
 
     ``targets`` maps sources to their shares of every window; without it, each
-    window has the proportions of the corpus.  A queue that runs out leaves
-    its share to the others."""
+    window has the proportions of the corpus.  Other sources share what the
+    targets leave.  A queue that runs out leaves its share to the others."""
     spark = docs.sparkSession
     folder = work_folder(spark, "tokens")
     tokenize(docs, tokenizer, doc_id, text, source).write.option("compression", "zstd").parquet(folder)
@@ -137,21 +150,16 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     parts = placed.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("sent"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("base", F.coalesce(F.sum("sent").over(earlier), F.lit(0)))
-    quanta = _shares(parts.groupBy("queue").agg(F.sum("sent").alias("total")), targets).select(
-        "queue", (F.col("share") * length * window_sequences).alias("quantum"))
+    window = length * window_sequences
+    quanta = _quanta(parts.groupBy("queue").agg(F.sum("sent").alias("total")), targets, window)
     queued = (placed.join(parts.join(quanta, "queue").drop("sent"), ["queue", "part"])
               .withColumn("first", F.col("base") + F.col("before"))
               .withColumn("last", F.col("first") + F.col("doc_tokens")))
 
-    def sent(rounds: Column) -> Column:
-        return F.floor(rounds * F.col("quantum"))
-
-    # One round more on either side, as the division may be rounded.
-    rounds = F.sequence(F.greatest(F.floor(F.col("first") / F.col("quantum")) - 1, F.lit(0)),
-                        F.floor(F.col("last") / F.col("quantum")) + 1)
-    pieces = (queued.withColumn("round", F.explode(rounds))
-              .withColumn("from", F.greatest("first", sent(F.col("round"))))
-              .withColumn("to", F.least("last", sent(F.col("round") + 1))).where("to > from"))
+    packet = max(1, window // PACKETS)
+    begins = F.explode(F.sequence(F.col("first"), F.col("last") - 1, F.lit(packet).cast("long")))
+    pieces = (queued.withColumn("from", begins).withColumn("to", F.least("last", F.col("from") + packet))
+              .withColumn("round", F.col("delay") + F.greatest(F.ceil(F.col("to") / F.col("quantum")) - 1, F.lit(0))))
 
     # Where each queue's part of each round begins in the stream of all windows.
     sizes = pieces.groupBy("round", "queue").agg(F.sum(F.col("to") - F.col("from")).alias("size"),

@@ -254,6 +254,33 @@ def test_packing_keeps_every_token_and_the_mixture(docs, texts):
         assert abs(sent[source] - total[source] * (at + n) / everything) <= 256
 
 
+def packed_stream(spark, rows, **options):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), length=64, window_sequences=8, **options).collect()
+    stream = sorted((r.sequence_id * 64 + r.offset, r.length, r.source, r.doc_id) for r in found)
+    assert [at for at, *_ in stream] == np.cumsum([0, *(n for _, n, *_ in stream)])[:-1].tolist()
+    return stream
+
+
+def test_a_rare_document_stays_in_few_pieces(spark):
+    rows = [(i, "word " * 60, "common") for i in range(2000)] + [(9000, "rare " * 60, "rare")]
+    pieces = [n for _, n, source, _ in packed_stream(spark, rows) if source == "rare"]
+    assert len(pieces) <= 2 + sum(pieces) // 64
+
+
+@pytest.mark.parametrize("targets,shares", [({"a": 0.5, "b": 0.5}, {"a": 0.5, "b": 0.5, "c": 0.0}),
+                                            ({"a": 0.5, "b": 0.25}, {"a": 0.5, "b": 0.25, "c": 0.25}),
+                                            ({"a": 3.0, "b": 1.0}, {"a": 0.75, "b": 0.25, "c": 0.0})])
+def test_windows_follow_the_targets(spark, targets, shares):
+    rows = [(i, "some words of text " * 5, "abc"[i % 3]) for i in range(3000)]
+    stream, sent = packed_stream(spark, rows, targets=targets), Counter()
+    for at, n, source, _ in stream:
+        if at < 20_000:  # all sources still have documents
+            sent[source] += n
+    assert all(abs(sent[source] / sent.total() - share) < 0.02 for source, share in shares.items())
+    assert {i for *_, i in stream} == set(range(3000))
+
+
 @pytest.mark.parametrize("text", ["a  b", " x", "x ", "\n\n  a", "it's  we'll", "<|endoftext|> a", "", "à la", "a\x1c b",
                                   "a <|endoftext|><|endoftext|>  b",
                                   "　 a", "a \n b", "\xa0 \xa0x"])
