@@ -10,13 +10,17 @@ The n-grams of a document are its words, its pairs of neighbouring words (a
 word followed by itself counts as one n-gram for all words) and the last two
 bytes of its words.
 
-A null or blank text has log weight zero.  The noise depends on the seed and
+How many are drawn follows from the labels: as many as weigh at least what
+best parts the documents labelled good from the others.
+
+A null or blank text weighs nothing, so any other is drawn first.  The noise depends on the seed and
 on the document's id and text alone, so repeated rows draw the same key;
 rows that tie for the last place all stay.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +37,11 @@ BUCKETS = 1 << 16
 #: Most good documents used to fit the target model.
 TARGET_ROWS = 20_000
 
+#: Log weight of a text without words.
+NOTHING = -1e12
+#: Log weights are counted in this many bins for each power of e.
+BINS = 50
+
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _ENDING = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -88,7 +97,8 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     def weigh(texts: pa.Array) -> pa.Array:
         def weights(part: pa.Array) -> pa.Array:
             of, bucket = ngram_buckets(part)
-            return pa.array(np.bincount(of, weights=ratios[bucket], minlength=len(part)).astype(float))
+            return pa.array(np.where(np.bincount(of, minlength=len(part)) > 0,
+                                     np.bincount(of, weights=ratios[bucket], minlength=len(part)), NOTHING))
         return in_slices(weights, texts, pa.float64())
 
     return weigh(text)
@@ -111,46 +121,61 @@ def kth_largest(keys: DataFrame, k: int) -> int | None:
     return found["range"]
 
 
+def parting_weight(labelled: DataFrame) -> float | None:
+    """The log weight that parts ``good`` rows from the others with the fewest
+    errors, the lowest of several; null if no row has to stay below it.
+
+    A bin is an equal step of the inverse hyperbolic sine, so a few thousand
+    counts reach the driver whatever the weights."""
+    bins = (labelled.groupBy(F.floor(F.asinh("log_weight") * BINS).alias("bin"))
+            .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).orderBy("bin").collect())
+    errors = best = sum(row.bad for row in bins)
+    cut = None
+    for row in bins:  # with the cut above this bin
+        errors += row.good - row.bad
+        if errors < best:
+            best, cut = errors, math.sinh((row.bin + 1) / BINS)
+    return cut
+
+
 def resample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
              share: float | None = None, seed: int = 42, corpus: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``log_weight``,
     ``key`` (the weight with its noise) and ``selected``.
 
     ``labels`` has the columns ``doc_id`` and ``quality`` (1 for good).  The
-    share of documents to draw is ``share``, or that of good ones among the
-    labelled documents of ``docs``; without any, all are drawn.
+    share of documents to draw is ``share``, or as many as weigh what parts the
+    good ones among the labelled documents from the others.
 
     Where ``docs`` is what an earlier selection left of a ``corpus``, the
-    models are fitted on that, and the share is that of documents in ``docs``
-    that weigh as much as good ones do among all labelled documents."""
+    models and that weight are fitted on the whole corpus."""
     checkpoint_root(docs.sparkSession)
-    fitted, measured = docs if corpus is None else corpus, share is None
-    ids = fitted.select(F.col(f"`{doc_id}`").alias("id")).distinct()
+    fitted = docs if corpus is None else corpus
+    column, row = F.col(f"`{text}`"), F.col(f"`{doc_id}`")
+    ids = fitted.select(row.alias("id")).distinct()
     judged = (labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("id"))
               .agg((F.min("quality") == 1).alias("good")).join(ids, "id", "left_semi").checkpoint(eager=True))
-    n_labelled, n_good = judged.agg(F.count("*"), F.count_if("good")).first()
-    if share is None:
-        # Two standard errors more than measured, so that good documents are not crowded out.
-        rate = n_good / n_labelled if n_labelled else 1.0
-        share = min(1.0, rate + 2 * (rate * (1 - rate) / max(n_labelled, 1)) ** 0.5)
     sample = judged.where("good").orderBy(F.xxhash64("id"), "id").limit(TARGET_ROWS)
-    ratios = log_ratios(fitted, sample, doc_id, text) if n_good else np.zeros(BUCKETS)
+    ratios = np.zeros(BUCKETS) if sample.isEmpty() else log_ratios(fitted, sample, doc_id, text)
 
-    column, row = F.col(f"`{text}`"), F.col(f"`{doc_id}`")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row, column), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     scored = (docs.select(row.alias("doc_id"), F.xxhash64(column).alias("text_hash"), uniform.alias("uniform"),
                           log_weight(column, ratios).alias("log_weight"))
               .withColumn("key", F.col("log_weight") - F.log(-F.log("uniform"))).drop("uniform")
               .checkpoint(eager=True))
+    if share is not None:
+        drawn = round(share * scored.count())
+    else:
+        weighed = (scored.withColumnRenamed("doc_id", "id") if corpus is None else
+                   corpus.select(row.alias("id"), column.alias("text")).join(judged.select("id"), "id", "left_semi")
+                   .select("id", log_weight(F.col("text"), ratios).alias("log_weight")))
+        cut = parting_weight(weighed.join(judged, "id"))
+        drawn = scored.where(F.lit(True) if cut is None else F.col("log_weight") >= cut).count()
     # Rank by whole millionths of the key, so that the last place has an exact number.
     ranked = scored.withColumn("order", F.round(F.col("key") * 1e6).cast("long"))
-    drawn = round(share * scored.count())
-    if corpus is not None and measured and share < 1:
-        weights = (corpus.select(row.alias("id"), column.alias("text")).join(judged, "id", "left_semi")
-                   .select(F.round(log_weight(F.col("text"), ratios) * 1e6).cast("long").alias("key")).checkpoint(eager=True))
-        cut = kth_largest(weights, max(1, round(share * weights.count())))
-        drawn = scored.where(F.round(F.col("log_weight") * 1e6).cast("long") >= cut).count()
-    last = kth_largest(ranked.select(F.col("order").alias("key")), max(1, drawn))
+    if not drawn:
+        return ranked.withColumn("selected", F.lit(False)).drop("order")
+    last = kth_largest(ranked.select(F.col("order").alias("key")), drawn)
     return ranked.withColumn("selected", F.col("order") >= F.lit(last)).drop("order")
 
 

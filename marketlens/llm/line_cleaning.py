@@ -9,9 +9,11 @@ Rules for a line:
 - punctuation: at least a third as many stray marks (``#*$%&|<>`` and runs
   of exclamation marks) as words, or a long line of prose that never ends a
   sentence;
-- navigation: three or more menu separators (``|``, ``»``, ``›``, ``•``),
-  one to every four words at least;
-- boilerplate: a short line holding a stock phrase of web pages.
+- navigation: three or more menu separators (``|``, ``»``, ``›``, ``•``, ``·`` or
+  a slash between blanks), one to every four words at least, or five or more
+  words that all begin with a capital, without any punctuation;
+- boilerplate: a short line holding a notice of web pages, or beginning or
+  ending with what their links and buttons say.
 
 Nulls and blank texts have no words and are rejected; lines without a word
 are neither judged nor removed.  Repeated rows get the same verdict.
@@ -33,11 +35,16 @@ WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = np.zeros(256, dtype=np.uint8)
 SYMBOLS[list(b"#*$%&|<>")] = 1
 STRAY_MARKS = r"[#*$%&|<>]+|!!+"
-SEPARATORS = r"[|»›•]"
+SEPARATORS = r"[|»›•·]|\s/\s"
+CAPITALISED = r"^\s*(\p{Lu}[\p{L}&'’-]*\s+){4,}\p{Lu}[\p{L}&'’-]*\s*$"
 SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*(\s|$)"
-#: Stock phrases of web pages, lower case.
-BOILERPLATE = (r"all rights reserved|privacy policy|terms of (use|service)|cookie|enable javascript|"
-               r"click here|sign (in|up)|log ?in|subscribe|newsletter|share this|read more|lorem ipsum")
+#: Notices of web pages, and the words of their links and buttons.
+NOTICES = (r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados|"
+           r"todos os direitos reservados|privacy policy|terms of (use|service)|lorem ipsum|"
+           r"(use|uses|accept|allow|reject|manage) (all )?cookies|cookie (policy|settings|notice|preferences|consent)|"
+           r"enable javascript|javascript (is )?(disabled|required)|(our|free) newsletter")
+BUTTONS = r"click here|read more|share this|sign (in|up)|log ?in|subscribe"
+BOILERPLATE = rf"{NOTICES}|^\W*({BUTTONS})\b|\b({BUTTONS})\W*$"
 
 
 @dataclass(frozen=True)
@@ -106,6 +113,7 @@ def report(texts: pa.Array, rules: LineRules) -> pa.Array:
     bad |= (line_words >= rules.prose_words) & ~pc.match_substring_regex(lines, SENTENCE_END).to_numpy(
         zero_copy_only=False)
     bad |= (separators >= 3) & (separators * 4 >= line_words)
+    bad |= pc.match_substring_regex(lines, CAPITALISED).to_numpy(zero_copy_only=False)
     short = np.flatnonzero(full & (line_words <= rules.boilerplate_words))
     bad[short] |= pc.match_substring_regex(lines.take(pa.array(short)), BOILERPLATE, ignore_case=True).to_numpy(
         zero_copy_only=False)

@@ -64,6 +64,19 @@ def none(docs):
 
 # Line cleaning
 
+@pytest.mark.parametrize("line,stays", [
+    ("Cookies make the dough rise in this bakery.", True), ("She told him to read more books.", True),
+    ("He had to log in twice, which annoyed him.", True), ("The Red House stood on Mill Lane.", True),
+    ("Home News Sport Weather Business Culture", False), ("Home / News / Sport / Weather", False),
+    ("Home · News · Sport · Weather", False), ("Alle Rechte vorbehalten", False), ("We use cookies on this site.", False),
+    ("Read more »", False), ("To see all pictures, click here!", False), ("### %%% ***", False)])
+def test_lines_of_pages_are_told_from_prose(spark, line, stays):
+    before, after = prose(random.Random(1), 80), prose(random.Random(2), 80)
+    docs = spark.createDataFrame([(1, f"{before}\n{line}\n{after}")], "doc_id long, text string")
+    assert line_cleaning.clean_documents(docs).first().text.split("\n") == [
+        *before.split("\n"), *[line] * stays, *after.split("\n")]
+
+
 def test_line_report_counts_match_plain_python(docs, texts):
     report = docs.select("doc_id", line_cleaning.line_report(F.col("text")).alias("r")).select("doc_id", "r.*")
     for row in report.collect():
@@ -118,6 +131,18 @@ def test_junk_is_left_out_when_all_labelled_junk_is_gone(spark):
     assert importance.select_quality(clean, labels, corpus=corpus).count() == 1600
 
 
+def test_held_out_labels_are_met_and_blank_texts_come_last(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    blank = spark.createDataFrame([(-i, " \n" if i % 2 else None) for i in range(1, 21)], "doc_id long, text string")
+    known, held_out = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
+    drawn = importance.resample(docs.unionByName(blank), known).where("selected").select("doc_id").checkpoint()
+    assert drawn.where("doc_id < 0").isEmpty()
+    found = {r.quality: (r.n, r.kept) for r in held_out.join(drawn.withColumn("kept", F.lit(1)), "doc_id", "left")
+             .groupBy("quality").agg(F.count("*").alias("n"), F.count("kept").alias("kept")).collect()}
+    assert found[0][1] <= 0.1 * found[0][0] and found[1][1] >= 0.97 * found[1][0]
+
+
 @pytest.mark.parametrize("k", [1, 3, 4, 50, 99, 100, 101])
 def test_kth_largest(spark, k):
     rng = random.Random(k)
