@@ -9,7 +9,9 @@ document.  The search is exact and works in three steps.
    Contexts are compared by hash under their anchor: an equal one seen earlier
    settles all its windows, and an anchor seen once has no repeats.
 2. Where an anchor has several different contexts, their text is fetched, one
-   copy of each.  An enhanced suffix array is built over the starts of their
+   copy of each.  A window holds half of its other bytes on one side of its
+   anchor, and equal windows have the same ones there, so contexts are dealt by
+   those: a common phrase has many surroundings, but few begin alike.  An enhanced suffix array is built over the starts of their
    windows, and a scan with a stack walks its tree of common-prefix intervals.
    An interval whose occurrences all follow the same byte is part of a longer
    repeat; the others are maximal repeats, and all their occurrences but the
@@ -46,8 +48,8 @@ CHUNK_STARTS = 100_000
 _MIXED = -1
 _NO_ID = -2**63
 
-_ROW = ["anchor", "context", "id", "tag", "start", "end"]
-_ROW_TYPE = "anchor long, context long, id long, tag int, start int, end int"
+_ROW = ["anchor", "context", "id", "tag", "start", "end", "at"]
+_ROW_TYPE = "anchor long, context long, id long, tag int, start int, end int, at int"
 
 
 def union_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +109,7 @@ def maximal_repeats(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nda
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """Anchors with their contexts (``start`` to ``end``), and spans that equal
+    """Anchors (``at``) with their contexts (``start`` to ``end``), and spans that equal
     an earlier context of the same batch (``context`` is null)."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,10 +124,10 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
                 sizes[-1] = len(at)
                 hashes = ((digest(data[a:a + ANCHOR]), digest(data[b:c]))
                           for a, b, c in zip(at.tolist(), starts.tolist(), ends.tolist()))
-                rows.append((np.array(list(hashes), np.uint64).view(np.int64), starts, ends))
+                rows.append((np.array(list(hashes), np.uint64).view(np.int64), starts, ends, at))
             if not rows:
                 continue
-            hashes, starts, ends = map(np.concatenate, zip(*rows))
+            hashes, starts, ends, places = map(np.concatenate, zip(*rows))
             anchor, context = hashes.T
             doc = np.repeat(np.arange(len(sizes)), sizes)
             ids, tags = batch["id"].to_numpy(), batch["tag"].to_numpy()
@@ -145,7 +147,8 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
                           mask=np.concatenate((np.zeros(len(kept), bool), np.ones(len(owner), bool)))),
                  pa.array(ids[np.concatenate((doc[kept], owner))]), pa.array(tags[np.concatenate((doc[kept], owner))]),
                  pa.array(np.concatenate((starts[kept], start)).astype(np.int32)),
-                 pa.array(np.concatenate((ends[kept], end)).astype(np.int32))], _ROW)
+                 pa.array(np.concatenate((ends[kept], end)).astype(np.int32)),
+                 pa.array(np.concatenate((places[kept], start)).astype(np.int32))], _ROW)
 
     return docs.select("id", "tag", "text").mapInArrow(mark, _ROW_TYPE)
 
@@ -185,6 +188,25 @@ def _compared(anchors: DataFrame) -> DataFrame:
             .mapInArrow(compare, _ROW_TYPE))
 
 
+def _dealt(contexts: DataFrame, length: int) -> DataFrame:
+    """Contexts (``bytes`` from ``start``, their anchor ``at`` so many bytes in)
+    as one row for the windows with enough bytes before the anchor and one for
+    those with enough after it, and the hash of these bytes as their anchor."""
+    beside, at, data = (length - ANCHOR) // 2, F.col("at"), F.col("bytes")
+
+    def side(name: int, key_from: Column, skip: Column, size: Column) -> Column:
+        return F.struct(F.xxhash64("anchor", F.lit(name), F.substring(data, key_from + 1, F.lit(beside))).alias("anchor"),
+                        (F.col("start") + skip).alias("start"), F.substring(data, skip + 1, size).alias("bytes"))
+
+    zero = F.lit(0)
+    # The first window with enough after its anchor; those before it have enough in front.
+    first = F.greatest(at - (length - ANCHOR - beside), zero)
+    sides = F.array(side(0, at - beside, zero, first - 1 + length), side(1, at + ANCHOR, first, F.octet_length(data)))
+    dealt = contexts.select("id", "tag", "at", F.posexplode(sides).alias("side", "part"))
+    return (dealt.where((F.col("side") == 1) | (first > 0)).select("part.anchor", "id", "tag", "part.start", "part.bytes")
+            .where(F.octet_length("bytes") >= length))
+
+
 def _suffix_spans(contexts: DataFrame, length: int) -> DataFrame:
     """Spans to remove, from the texts of different contexts with one anchor."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,12 +241,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     found = _compared(_anchors(docs, length)).checkpoint(eager=True)
     asked = found.where("context is not null").groupBy("id", "tag").agg(
-        F.collect_list(F.struct("anchor", "start", "end")).alias("asked"))
+        F.collect_list(F.struct("anchor", "start", "end", "at")).alias("asked"))
     data = F.col("text").cast("binary")
     contexts = docs.join(asked, ["id", "tag"]).select("id", "tag", F.explode(F.transform("asked", lambda part: F.struct(
-        part.anchor.alias("anchor"), part.start.alias("start"),
+        part.anchor.alias("anchor"), part.start.alias("start"), (part.at - part.start).alias("at"),
         F.substring(data, part.start + 1, part.end - part.start).alias("bytes")))).alias("part"))
-    spans = _suffix_spans(contexts.select("part.anchor", "id", "tag", "part.start", "part.bytes"), length)
+    spans = _suffix_spans(_dealt(contexts.select("part.*", "id", "tag"), length), length)
     return (spans.unionByName(found.where("context is null").select("id", "tag", "start", "end"))
             .groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 

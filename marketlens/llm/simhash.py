@@ -99,25 +99,41 @@ def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         labels = new
 
 
-def _linked(values: np.ndarray, left: np.ndarray, low_bits: int, half: int) -> np.ndarray:
-    """For each fingerprint of a block, the position of the smallest one it is
-    linked to through variants in this block.  ``left`` holds the flips that
-    remain for the low bits."""
+def _neighbours(values: np.ndarray, left: np.ndarray, low_bits: int, half: int,
+                rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs of ``rows`` that share a variant in their low bits.  ``left``
+    holds the flips that remain for these.  A crowded block is halved by its
+    next bit until its variants fit."""
     masks = np.array(_masks(low_bits, half), np.uint64)
+    if len(rows) * len(masks) > 4 * BLOCK_VARIANTS and low_bits > half:
+        bit = values[rows] >> np.uint64(low_bits - 1) & np.uint64(1)
+        for side in (0, 1):
+            remaining = left - (bit != side)
+            stay = remaining >= 0
+            yield from _neighbours(values, remaining[stay], low_bits - 1, half, rows[stay])
+        return
     flips = np.bitwise_count(masks)
-    low = values & np.uint64((1 << low_bits) - 1)
+    low = values[rows] & np.uint64((1 << low_bits) - 1)
     variants, owners = [], []
     for remaining in range(half + 1):
-        rows = np.flatnonzero(left == remaining)
+        some = np.flatnonzero(left == remaining)
         own = masks[flips <= remaining]
-        variants.append((low[rows, None] ^ own).ravel())
-        owners.append(np.repeat(rows, len(own)))
+        variants.append((low[some, None] ^ own).ravel())
+        owners.append(np.repeat(rows[some], len(own)))
     variants, owners = np.concatenate(variants), np.concatenate(owners)
     order = np.argsort(variants)
     same = np.flatnonzero(variants[order[1:]] == variants[order[:-1]])
-    pairs = np.unique(np.sort(np.stack((owners[order[same]], owners[order[same + 1]])), axis=0), axis=1)
-    near = np.bitwise_count(values[pairs[0]] ^ values[pairs[1]]) <= 2 * half
-    return _merge(np.arange(len(values)), *pairs[:, near])
+    yield np.unique(np.sort(np.stack((owners[order[same]], owners[order[same + 1]])), axis=0), axis=1)
+
+
+def _linked(values: np.ndarray, left: np.ndarray, low_bits: int, half: int) -> np.ndarray:
+    """For each fingerprint of a block, the position of the smallest one it is
+    linked to through variants in this block."""
+    labels = np.arange(len(values))
+    for pairs in _neighbours(values, left.astype(np.int64), low_bits, half, np.arange(len(values))):
+        near = np.bitwise_count(values[pairs[0]] ^ values[pairs[1]]) <= 2 * half
+        labels = _merge(labels, *pairs[:, near])
+    return labels
 
 
 def near_links(prints: DataFrame, column: str, max_bits: int = 4) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -153,6 +154,24 @@ def test_kth_largest(spark, k):
 
 # Near duplicates
 
+def test_a_crowded_block_is_linked_within_bounds():
+    # 30,000 fingerprints close to a few centres, all in one block.
+    rng = np.random.default_rng(8)
+    centres = rng.integers(0, 2**50, 40, np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 50, (6, 30_000), np.uint64), axis=0)
+    values = np.unique(centres[rng.integers(0, 40, 30_000)] ^ flips)
+    tracemalloc.start()
+    labels = simhash._linked(values, np.full(len(values), 2), 58, 2)
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+    near = set()
+    for i in range(0, len(values), 100):
+        for j in np.flatnonzero(np.bitwise_count(values ^ values[i]) <= 4).tolist():
+            near.add((i, j))
+    assert len(near) > len(values) / 100 and all(labels[i] == labels[j] for i, j in near)
+    assert len(set(labels.tolist())) > 1
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
@@ -230,6 +249,22 @@ def brute_removal(texts: dict[int, str | None], length: int) -> dict[int, tuple]
     return out
 
 
+def test_a_common_phrase_in_many_surroundings_is_dealt_out(spark):
+    rng = random.Random(9)
+    phrase = "as everybody in this town will tell you"
+    texts = {i: f"{prose(rng, 30)} {phrase} {prose(rng, 30)}" for i in range(3000)}
+    texts |= {5000 + i: texts[i] for i in range(20)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id for r in repeats.remove_repeats(docs).where("n_removed > 0").collect()} == set(range(5000, 5020))
+    # Contexts of the phrase's anchor, as the second step gets them.
+    at = 60
+    contexts = spark.createDataFrame([(1, 0, at, i, 0, text.encode()[text.encode().index(phrase.encode()) - at:][:160])
+                                      for i, text in texts.items()], "anchor long, start int, at int, id long, tag int, bytes binary")
+    groups = repeats._dealt(contexts, 100).groupBy("anchor").count()
+    # All go on with the phrase, but what stands before it differs.
+    assert groups.count() > 2900
+
+
 @pytest.mark.parametrize("chunk", [1, 100_000])
 def test_repeats_match_brute_force(docs, texts, monkeypatch, chunk):
     monkeypatch.setattr(repeats, "CHUNK_STARTS", chunk)
