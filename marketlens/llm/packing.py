@@ -18,7 +18,7 @@ null source counts as the source named "".  Repeated rows are packed each.
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -38,27 +38,19 @@ SEQUENCE = 1024
 WINDOW_SEQUENCES = 64
 #: The largest packet, as a part of a window.
 PACKETS = 8
-#: Distinct units whose tokens a task remembers.
-KNOWN_UNITS = 150_000
 _BLOCK = 4096
 
 #: How byte-level BPE tokenizers of this kind split a text before they merge.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLANK_BEFORE_SPACE = re.compile("[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000] ")
 
 
-class UnitTokenizer(dict[str, bytes]):
-    """Tokens of units by a byte-level BPE tokenizer file, four bytes an id.
-
-    A unit is a space with what follows up to the next one.  Unless white
-    space stands before that space, no token reaches over it, so a text's
-    tokens are those of its units, and only units that are new need work.
+class ByteTokenizer:
+    """Tokens of texts by a byte-level BPE tokenizer file, four bytes an id.
 
     Where a text holds the string of a token that the file adds to its
     vocabulary, such as an end mark, that token has its own id."""
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         self.tokenizer = tokenizer = Tokenizer.from_file(path)
         # Byte-level files spell bytes that don't print as characters from 256 on.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -68,21 +60,13 @@ class UnitTokenizer(dict[str, bytes]):
         ranks = {bytes(spelled[char] for char in token): rank for token, rank in tokenizer.get_vocab().items()
                  if token not in self.added}
         # Applies merges in the order of their ids, and knows no added tokens.
-        self.encode = tiktoken.Encoding("units", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def __missing__(self, unit: str) -> bytes:
-        self[unit] = ids = np.array(self.encode(" " + unit), "<u4").tobytes()
-        return ids
+        self.encode = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def ids(self, text: str | None) -> bytes:
-        if text and any(token in text for token in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) > KNOWN_UNITS:
-            self.clear()
-        first, *rest = (text or "").split(" ")
-        if "" in rest or BLANK_BEFORE_SPACE.search(text or ""):
-            return np.array(self.encode(text), "<u4").tobytes()
-        return np.array(self.encode(first), "<u4").tobytes() + b"".join(map(self.__getitem__, rest))
+        text = text or ""
+        if any(token in text for token in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.encode(text)).tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer: str, doc_id: str, text: str, source: str, end: int = 0) -> DataFrame:
@@ -90,10 +74,10 @@ def tokenize(docs: DataFrame, tokenizer: str, doc_id: str, text: str, source: st
     ``doc_tokens``, ``before`` (tokens of its queue earlier in the part) and
     ``ids`` (little-endian, four bytes each)."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, part, row, sent = UnitTokenizer(tokenizer), TaskContext.get().partitionId(), 0, Counter()
+        tokens, part, row, sent = ByteTokenizer(tokenizer), TaskContext.get().partitionId(), 0, Counter()
         last = np.array([end], "<u4").tobytes()
         for batch in (part for whole in batches for part in in_parts(whole, "text")):
-            ids = [units.ids(text) + last for text in batch["text"].to_pylist()]
+            ids = [tokens.ids(text) + last for text in batch["text"].to_pylist()]
             lengths, before = [len(x) // 4 for x in ids], []
             for queue, length in zip(batch["queue"].to_pylist(), lengths):
                 before.append(sent[queue])

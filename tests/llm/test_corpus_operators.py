@@ -344,10 +344,10 @@ def test_windows_follow_the_targets(spark, targets, shares):
 @pytest.mark.parametrize("text", ["a  b", " x", "x ", "\n\n  a", "it's  we'll", "<|endoftext|> a", "", "à la", "a\x1c b",
                                   "a <|endoftext|><|endoftext|>  b",
                                   "　 a", "a \n b", "\xa0 \xa0x"])
-def test_units_give_the_tokens_of_the_whole_text(text):
+def test_tokens_are_those_of_the_file(text):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    assert np.frombuffer(packing.UnitTokenizer(path).ids(text), "<u4").tolist() == tokenizer.encode(
+    assert np.frombuffer(packing.ByteTokenizer(path).ids(text), "<u4").tolist() == tokenizer.encode(
         text, add_special_tokens=False).ids
 
 
