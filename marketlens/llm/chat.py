@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """Control strings around a turn, the roles trained on, and the roles that
-    may follow each role (``start`` comes before the first)."""
+    """Control strings around a turn, the roles trained on, the roles that may
+    follow each role (``start`` comes before the first), and those that may
+    come last."""
 
     open: str = "<|turn|>"
     says: str = "<|says|>"
@@ -31,6 +32,7 @@ class ChatTemplate:
     trained: tuple[str, ...] = ("assistant",)
     order: dict[str, tuple[str, ...]] = field(default_factory=lambda: {
         "start": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)})
+    last: tuple[str, ...] = ("assistant",)
 
     def controls(self) -> str:
         return "|".join(re.escape(mark) for mark in (self.open, self.says, self.close))
@@ -46,10 +48,12 @@ def unescape(text: Column) -> Column:
 
 
 def _ordered(turns: Column, template: ChatTemplate) -> Column:
-    """Whether the machine gets through all roles without a forbidden step."""
+    """Whether the machine gets through all roles without a forbidden step and
+    stops at a role that may come last."""
     steps = F.array(*(F.lit(f"{state}>{role}") for state, roles in template.order.items() for role in roles))
-    return F.aggregate(turns, F.lit("start"), lambda state, turn: F.when(
-        F.array_contains(steps, F.concat(state, F.lit(">"), turn.role)), turn.role)) .isNotNull()
+    return F.coalesce(F.aggregate(turns, F.lit("start"), lambda state, turn: F.when(
+        F.array_contains(steps, F.concat(state, F.lit(">"), turn.role)), turn.role),
+        lambda state: state.isin(*template.last)), F.lit(False))
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), conv_id: str = "conv_id",

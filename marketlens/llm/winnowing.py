@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.words import in_parts
 
-#: Characters per hash and hashes per window: a passage of 11 characters is always
-#: noticed, so half of a short text still counts as likeness.
+#: Characters per hash and hashes per window: a passage of 20 characters is always
+#: noticed, so half of a text of 40 counts as likeness, at one hash in seven characters.
 K = 8
-WINDOW = 4
+WINDOW = 13
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -132,7 +132,7 @@ def _in_order(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                              F.struct(lender.alias("part"), F.lit(True).alias("borrowed"))),
                      lambda home: home.part.isNotNull())
     return (rows.select(F.explode(homes).alias("home"), "doc_id", "text").select("home.*", "doc_id", "text")
-            .repartition(parts, "part").sortWithinPartitions("part", "borrowed", "doc_id", "text"))
+            .repartitionById(parts, "part").sortWithinPartitions("part", "borrowed", "doc_id", "text"))
 
 
 def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -143,19 +143,20 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint`` and
     ``edited_fingerprint`` (the chosen hashes in text order, eight hex digits
-    each), ``near_edited`` and ``near_next`` (likeness from 0 to 1).
+    each), ``near_edited`` and ``near_next`` (likeness from 0 to 1), and
+    ``positions`` (where in the text each hash of ``fingerprint`` starts).
     Documents with the same id follow one another by text."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # (part, doc_id, characters, hashes) of the row before
+        last = None  # (doc_id, characters, hashes, their positions) of the row before
         for batch in (part for whole in batches for part in in_parts(whole, "text")):
             found = []
-            for part, borrowed, row_id, content in zip(*(column.to_pylist() for column in batch.columns)):
+            for _, borrowed, row_id, content in zip(*(column.to_pylist() for column in batch.columns)):
                 if borrowed and last is None:
                     continue  # a second copy of the borrowed document
                 codes = characters(content)
-                hashes = winnow(codes, k, window)[0]
+                hashes, positions, _ = winnow(codes, k, window)
                 if last is not None:
-                    _, last_id, own, own_hashes = last
+                    last_id, own, own_hashes, own_positions = last
                     half = len(own) // 2
                     edited = np.concatenate((own[:len(own) - half], codes[:half]))
                     edited_hashes = winnow(edited, k, window)[0]
@@ -163,13 +164,14 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                     found.append({"doc_id": last_id, "n_chars": len(own), "edited_sha256": digest.hexdigest(),
                                   "fingerprint": _hex(own_hashes), "edited_fingerprint": _hex(edited_hashes),
                                   "near_edited": likeness(own_hashes, edited_hashes),
-                                  "near_next": likeness(own_hashes, hashes)})
-                last = None if borrowed else (part, row_id, codes, hashes)
+                                  "near_next": likeness(own_hashes, hashes), "positions": own_positions})
+                last = None if borrowed else (row_id, codes, hashes, positions)
             yield pa.RecordBatch.from_pylist(found, schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
                         ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
-                        ("near_edited", pa.float64()), ("near_next", pa.float64())])
+                        ("near_edited", pa.float64()), ("near_next", pa.float64()),
+                        ("positions", pa.list_(pa.int64()))])
     return _in_order(docs, doc_id, text).mapInArrow(
         compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                 "near_edited double, near_next double")
+                 "near_edited double, near_next double, positions array<long>")

@@ -390,13 +390,45 @@ def test_each_document_meets_the_next(docs, texts):
         assert (found[i].fingerprint == found[following].fingerprint) == (own == other)
 
 
-def test_half_of_a_short_text_is_noticed(spark):
+@pytest.mark.parametrize("window, shortest", [(4, 22), (winnowing.WINDOW, 40)])
+def test_half_of_a_short_text_is_noticed(spark, window, shortest):
     rng = random.Random(6)
-    rows = [(n, prose(rng, 120)[:n]) for n in range(22, 160)]
-    found = winnowing.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string"))
+    rows = [(n, prose(rng, 120)[:n]) for n in range(shortest, 160)]
+    found = winnowing.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string"), window=window)
     assert found.where("near_edited > 0").count() == len(rows)
 
 
+def test_likeness_and_positions_match_a_plain_count(spark):
+    rng = random.Random(8)
+    # The last text is longer than what is hashed at once.
+    texts = [prose(rng, 400), None, "short", prose(rng, 60) + " é", prose(rng, 90), "ab" * 700_000 + prose(rng, 300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def chosen(text: str) -> list[tuple[str, int]]:
+        k = min(winnowing.K, len(text))
+        if not k:
+            return []
+        values = [h >> 32 for h in winnowing.rolling_hashes(winnowing.characters(text), k).tolist()]
+        size = min(winnowing.WINDOW, len(values))
+        picks = {min(range(i, i + size), key=lambda at: (values[at], -at)) for i in range(len(values) - size + 1)}
+        return [(f"{values[at]:08x}", at) for at in sorted(picks)]
+
+    def alike(a: str, b: str) -> float:
+        a, b = ({h for h, _ in chosen(text)} for text in (a, b))
+        return 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
+
+    found = {r.doc_id: r for r in winnowing.compare_with_next(docs).collect()}
+    listed = {r.doc_id: r.marks for r in docs.select("doc_id", winnowing.fingerprint(F.col("text")).alias("marks")).collect()}
+    for i, own in enumerate(text or "" for text in texts):
+        following = texts[(i + 1) % len(texts)] or ""
+        half = len(own) // 2
+        marks = chosen(own)
+        assert (found[i].fingerprint, found[i].positions) == ("".join(h for h, _ in marks), [at for _, at in marks])
+        assert [(f"{m.hash:08x}", m.position) for m in listed[i]] == marks
+        assert found[i].near_edited == alike(own, own[:len(own) - half] + following[:half])
+        assert found[i].near_next == alike(own, following)
+
+
 # Archive, pages and chat
 
 def test_archive_gives_every_record_back(spark, scratch):
@@ -495,6 +527,15 @@ def test_forged_turns_stay_text(spark):
     assert [found[c].in_order for c in (1, 2)] == [False, True]
 
 
+def test_only_whole_exchanges_are_in_order(spark):
+    # Made-up conversations of empty turns.
+    orders = {"system": False, "user": False, "system user": False, "user assistant": True, "assistant": False,
+              "user assistant user": False, "system user assistant user assistant": True, "user user assistant": False}
+    rows = [(roles, n, role, "") for roles in orders for n, role in enumerate(roles.split())]
+    turns = spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")
+    assert {r.conv_id: r.in_order for r in chat.format_conversations(turns).collect()} == orders
+
+
 # Empty tables
 
 def test_empty_tables_give_empty_results(spark, none, scratch):
