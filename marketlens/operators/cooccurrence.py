@@ -3,9 +3,10 @@
 Listing every pair inside a basket costs the square of its size, so as few
 are listed as the answer allows:
 
-* items in fewer baskets than a pair must be in are left out first;
-* a pair in at least two baskets is in one other than the largest, so pairs
-  are listed for all the others and only looked up in the largest;
+* baskets of a single item, and then items in fewer baskets than a pair must
+  be in, are left out first;
+* a pair in at least n baskets is in one other than the n - 1 largest, so
+  pairs are listed for all the others and only looked up in the largest;
 * a basket is dealt out in blocks of items, so that a large one spreads over
   many tasks.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpoint_root
+
 #: Items of a basket that one task pairs with the rest of it, about.
 BLOCK_ITEMS = 256
 
@@ -33,21 +36,23 @@ def cooccurring_pairs(baskets: DataFrame, basket: str, item: str, min_count: int
     """Pairs ``(a, b)`` with ``a < b`` held together by at least ``min_count``
     baskets, with ``baskets`` = that number.  Items compare by value; NULL
     items and rows without a basket are ignored."""
-    members = baskets.where(F.col(item).isNotNull() & F.col(basket).isNotNull()).select(
-        F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
-    if min_count > 1:
-        frequent = members.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
-        members = members.join(frequent.select("item"), "item", "left_semi")
-    one = F.lit(1).cast("long")
+    rows = baskets.where(F.col(item).isNotNull() & F.col(basket).isNotNull()).select(
+        F.col(basket).alias("basket"), F.col(item).alias("item"))
+    several = rows.groupBy("basket").agg(F.min("item").alias("a"), F.max("item").alias("b")).where("a < b")
+    members = rows.join(several.select("basket"), "basket", "left_semi").distinct()
     if min_count < 2:
-        counts = _listed(members).groupBy("a", "b").agg(F.count("*").alias("baskets"))
-        return counts.where(F.col("baskets") >= min_count)
-
-    largest = members.groupBy("basket").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "basket").limit(1)
-    held = members.join(largest.select("basket"), "basket", "left_semi").select("item")
-    counts = (_listed(members.join(largest.select("basket"), "basket", "left_anti"))
+        return _listed(members).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+
+    checkpoint_root(baskets.sparkSession)
+    frequent = members.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    # Baskets are read several times from here on, so they are worked out once.
+    members = members.join(frequent.select("item"), "item", "left_semi").checkpoint()
+    largest = (members.groupBy("basket").agg(F.count("*").alias("n"))
+               .orderBy(F.desc("n"), "basket").limit(min_count - 1).select("basket"))
+    held = members.join(largest, "basket", "left_semi").groupBy("item").agg(F.collect_list("basket").alias("held"))
+    counts = (_listed(members.join(largest, "basket", "left_anti"))
               .groupBy("a", "b").agg(F.count("*").alias("others")))
-    both = (counts.join(held.select(F.col("item").alias("a"), one.alias("has_a")), "a", "left")
-            .join(held.select(F.col("item").alias("b"), one.alias("has_b")), "b", "left"))
-    total = F.col("others") + F.coalesce(F.col("has_a") * F.col("has_b"), F.lit(0))
+    both = (counts.join(held.select(F.col("item").alias("a"), F.col("held").alias("held_a")), "a", "left")
+            .join(held.select(F.col("item").alias("b"), F.col("held").alias("held_b")), "b", "left"))
+    total = F.col("others") + F.coalesce(F.array_size(F.array_intersect("held_a", "held_b")), F.lit(0))
     return both.select("a", "b", total.alias("baskets")).where(F.col("baskets") >= min_count)

@@ -126,22 +126,30 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, NULLs, empty strings and distinct values,
-    from one aggregation per table over the columns' own types."""
-    parts = []
+    """Per table and column: rows, NULLs, empty strings and distinct values.
+
+    Every cell becomes a narrow row of its column's number and its value as
+    text.  Equal cells are counted before they are shuffled, and all figures
+    come from those counts, so each table is read once."""
+    names, parts = [], []
     for name, df in tables.items():
-        figures = []
-        for i, field in enumerate(df.schema.fields):
-            column = F.col(field.name)
-            is_empty = column == "" if isinstance(field.dataType, T.StringType) else F.lit(False)
-            figures += [F.count_if(column.isNull()).alias(f"nulls{i}"), F.count_if(is_empty).alias(f"empty{i}"),
-                        F.count_distinct(column).alias(f"distinct{i}")]
-        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col("row_count"),
-                                   F.col(f"nulls{i}").alias("null_count"), F.col(f"empty{i}").alias("empty_count"),
-                                   F.col(f"distinct{i}").alias("distinct_count")) for i, c in enumerate(df.columns)))
-        parts.append(df.agg(F.count("*").alias("row_count"), *figures)
-                     .select(F.lit(name).alias("table_name"), F.inline(cells)))
-    return _union_all(parts)
+        cells = []
+        for field in df.schema.fields:
+            # Adding zero makes negative zero equal to zero, also as text.
+            number = isinstance(field.dataType, (T.FloatType, T.DoubleType))
+            value = F.col(field.name) + F.lit(0.0) if number else F.col(field.name)
+            cells.append(F.struct(F.lit(len(names)).alias("place"), value.cast("string").alias("value")))
+            names.append((len(names), name, field.name))
+        parts.append(df.select(F.inline(F.array(*cells))))
+    counts = _union_all(parts).groupBy("place", "value").agg(F.count("*").alias("n"))
+    figures = counts.groupBy("place").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(F.col("value") == "", F.col("n"))).alias("empty_count"), F.count("value").alias("distinct_count"))
+    columns = literal_frame(next(iter(tables.values())).sparkSession, names,
+                            "place int, table_name string, column_name string")
+    return columns.join(figures, "place", "left").select("table_name", "column_name", *(
+        F.coalesce(figure, F.lit(0)).alias(figure)
+        for figure in ("row_count", "null_count", "empty_count", "distinct_count")))
 
 
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:

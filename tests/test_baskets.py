@@ -29,7 +29,7 @@ def _brute(rows, min_count):
 
 
 @pytest.mark.parametrize("block_items", [1, 3, 256])
-@pytest.mark.parametrize("min_count", [1, 2, 3])
+@pytest.mark.parametrize("min_count", [1, 2, 3, 5])
 def test_pairs_match_brute_force(spark, monkeypatch, block_items, min_count):
     monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", block_items)
     rng = random.Random(block_items * 10 + min_count)
@@ -39,6 +39,7 @@ def test_pairs_match_brute_force(spark, monkeypatch, block_items, min_count):
         rows += [(f"o{b}", f"p{rng.randrange(12)}") for _ in range(size)]
     # One basket holding a third of all rows, a repeated line and a NULL item.
     rows += [("hot", f"p{i % 15}") for i in range(len(rows) // 2)]
+    rows += [(f"hot{b}", f"p{i}") for b in range(3) for i in range(b, 15)]
     rows += [("o1", None), rows[0]]
     df = spark.createDataFrame(rows, "basket string, item string")
     got = cooccurring_pairs(df, "basket", "item", min_count=min_count)

@@ -11,7 +11,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from marketlens.plans import reports, staging
+from marketlens.plans import audits, reports, staging
 from marketlens.sources import schemas
 
 
@@ -127,3 +127,14 @@ def test_empty_input_counts_zero_and_shares_null(spark, edge):
     empty_staged = edge["staged"].limit(0)
     assert rows(reports.repeat_purchase_rate(empty_staged)) == [(0, 0, 0, None)]
     assert rows(reports.satisfaction_summary(edge["cleaned"].limit(0))) == [(0, None, 0, 0, 0, None, None)]
+
+
+def test_null_profile_counts_values_by_hand(spark):
+    mixed = spark.createDataFrame(
+        [("", 0.0, 1), (" ", -0.0, None), ("a", float("nan"), 1), ("A", None, 2), (None, 1.5, 2), ("a", 1.5, 2)],
+        "word string, weight double, count int")
+    nothing = spark.createDataFrame([], "word string")
+    found = audits.null_profile({"mixed": mixed, "nothing": nothing}).collect()
+    assert sorted(map(tuple, found)) == [
+        ("mixed", "count", 6, 1, 0, 2), ("mixed", "weight", 6, 1, 0, 3), ("mixed", "word", 6, 1, 1, 4),
+        ("nothing", "word", 0, 0, 0, 0)]
