@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (audits, backlog, basket, batch, customers, delivery, geo, histories, models, nearest,
                               recommend, reports, reviews, sales, sampling, sellers, staging, star, takings,
-                              themes)
+                              themes, warehouses)
 from marketlens.session import checkpoint_root
 from marketlens.sources import review_csv, schemas
 from marketlens.sources.layers import table_layers
@@ -527,6 +527,12 @@ def nearest_seller_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         _staged_products(spark, data_dir), read_table(spark, data_dir, "geolocation"))
 
 
+def warehouse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five warehouse sites that bring goods closest to customers."""
+    return warehouses.warehouse_sites(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "customers"),
+                                      read_table(spark, data_dir, "geolocation"))
+
+
 def customer_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city and state each person ordered from, with the time it held."""
     return histories.customer_location_history(_staged_orders(spark, data_dir))
