@@ -12,7 +12,8 @@ The numbers drawn depend on the seed, the row's key and the place in the text
 alone: the same row gets the same pieces in any batch, on any executor.
 
 The vocabulary file has ranks in place of probabilities; a piece of rank r
-weighs (r + 1) ** -sharpness (Zipf's law).  Characters that no piece spells
+weighs (r + 1) ** -sharpness (Zipf's law), and one without a rank, such as a
+lone space, weighs as much as the first.  Characters that no piece spells
 become byte pieces, and so does the character that stands for a space.
 
 A null text has no pieces, as an empty one has.  Repeated rows (equal in key
