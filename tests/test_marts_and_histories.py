@@ -182,3 +182,14 @@ def test_recommendations_learn_what_follows_a_product(spark):
                 .where("rank = 1").collect()}
     assert first(prior=1)["n"] == "y" and first(prior=1)["d1"] == first(prior=10**9)["n"] == "z0"
     assert recommend.product_recommendations(items.limit(0), staged).collect() == []
+
+
+def test_a_place_meets_few_of_many_close_sellers(spark):
+    # Made up: sellers of one category, 30 by 30 over one and a half degrees.
+    offers = spark.range(900).selectExpr("'a' AS category", "format_string('s%03d', id) AS seller_id",
+                                         "-20 + id div 30 * 0.05D AS lat", "-40 + id % 30 * 0.05D AS lng")
+    places = offers.withColumnRenamed("seller_id", "zip")
+    found = nearest.nearest(places, offers, "zip", "category").collect()
+    assert len(found) == 900 and all(r.zip == r.seller_id and r.nearest_km == 0 for r in found)
+    met = nearest.within_reach(places, offers.withColumnsRenamed({"lat": "o_lat", "lng": "o_lng"}), "category", nearest.CELLS[0])
+    assert met.count() <= 9 * 900
