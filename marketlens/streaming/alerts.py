@@ -6,13 +6,9 @@ much waiting at once, run the session with the RocksDB state store."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions.dates import calendar_days
 from marketlens.functions.text import parse_score, readable_timestamp, valid_score
@@ -20,7 +16,6 @@ from marketlens.streaming.jobs import wall_clock_instant
 
 #: Events of an order, in the order in which they count when they have the same time.
 EVENTS = ("purchased", "approved", "shipped", "delivered")
-_SECOND, _DAY = 1000, 86_400_000
 
 
 def _write(alerts: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -52,36 +47,21 @@ def overdue_orders(events: DataFrame, out_path: str, checkpoint: str) -> Streami
     ``customer_id``, ``due_date`` and ``last_event``.
 
     ``events`` has ``order_id``, ``customer_id``, ``due_date``, ``event`` (one
-    of ``EVENTS``) and ``at``, and arrives in the order of ``at``, which has
-    whole seconds.  An order is kept until its promised day has passed."""
-    delivered = len(EVENTS) - 1
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            customer, due, event, _ = state.get
-            state.remove()
-            if event != delivered:
-                yield pd.DataFrame({"order_id": [key[0]], "customer_id": [customer], "due_day": [due], "event_no": [event]})
-            return
-        known = state.get if state.exists else None
-        for batch in batches:
-            for row in batch[batch.millis < (batch.due_day + 1) * _DAY].itertuples():
-                if known is None or known[2] != delivered and (
-                        row.event_no == delivered or (row.millis, row.event_no) > (known[3], known[2])):
-                    known = (row.customer_id, row.due_day, row.event_no, row.millis)
-        if known is not None:
-            state.update(known)
-            # The stream's time stays a second behind its latest event.
-            state.setTimeoutTimestamp((known[1] + 1) * _DAY - _SECOND - 1)
-
-    day = F.unix_date("due_date").cast("long")  # counted in milliseconds below
-    number = F.array_position(F.array(*map(F.lit, EVENTS)), F.col("event")) - 1
-    found = (events.select("order_id", "customer_id", day.alias("due_day"), number.cast("int").alias("event_no"),
+    of ``EVENTS``) and ``at``, and arrives in the order of ``at``.  An order is
+    a session that each of its events keeps open until the end of the promised
+    day; it is kept until then."""
+    number = F.array_position(F.array(*map(F.lit, EVENTS)), F.col("event"))
+    deadline = wall_clock_instant(F.date_add("due_date", 1).cast("timestamp_ntz"))
+    left = (F.unix_micros(deadline) - F.unix_micros("instant")) / F.lit(1_000_000).cast("decimal(7,0)")
+    found = (events.select("order_id", "customer_id", "due_date", number.alias("number"),
                            wall_clock_instant(F.col("at")).alias("instant"))
-             .withColumn("millis", F.unix_millis("instant")).withWatermark("instant", "1 second")
-             .groupBy("order_id").applyInPandasWithState(
-                 watch, "order_id string, customer_id string, due_day long, event_no int",
-                 "customer_id string, due_day long, event_no int, millis long", "append", GroupStateTimeout.EventTimeTimeout))
-    return _write(found.select("order_id", "customer_id", F.date_from_unix_date(F.col("due_day").cast("int")).alias("due_date"),
-                               F.element_at(F.array(*map(F.lit, EVENTS)), F.col("event_no") + 1).alias("last_event")),
+             .withWatermark("instant", "0 seconds")
+             # What comes too late still moves the stream's time, so it is left out only here.
+             .where(F.coalesce(F.col("instant") < deadline, F.lit(False)))
+             .groupBy("order_id", F.session_window("instant", F.make_interval(secs=left)))
+             .agg(F.max("number").alias("furthest"),
+                  F.max(F.struct("instant", "number", "customer_id", "due_date")).alias("last"))
+             .where(F.col("furthest") < len(EVENTS)))
+    return _write(found.select("order_id", "last.customer_id", "last.due_date",
+                               F.element_at(F.array(*map(F.lit, EVENTS)), F.col("last.number").cast("int")).alias("last_event")),
                   out_path, checkpoint)

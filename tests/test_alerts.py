@@ -67,6 +67,16 @@ def test_overdue_orders_are_told_when_their_day_has_passed(spark, scratch, parts
         ("1", "c1", 5, "shipped"), ("3", "c3", 5, "approved"), ("4", "c4", 9, "purchased")]
 
 
+def test_spark_itself_watches_the_orders(spark, scratch, capsys):
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("in", "out", "ckpt"))
+    schema = "order_id string, customer_id string, due_date date, event string, at timestamp_ntz"
+    land(spark, landing, [("1", "c1", dt.date(2017, 3, 5), "purchased", dt.datetime(2017, 3, 1))], schema)
+    stream.run_available(alerts.overdue_orders(
+        stream.read_stream(spark, landing, spark.createDataFrame([], schema).schema), out, ckpt)).explain()
+    plan = capsys.readouterr().out  # a call into Python for each order takes far longer than all the rest
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_themes_part_comments_by_their_words(spark):
     late, broken = "entrega atrasou correio semana prazo", "produto quebrado errado troca defeito"
     rows = [(f"r{i}", "o", score, None, " ".join(text.split()[i % 3:]), None, None)
